@@ -7,8 +7,11 @@ the running row count of the partitions before it plus its index inside its
 own partition.  ``monotonically_increasing_id()`` carries both the partition
 index (upper bits) and that index (lower 33 bits).  The per-partition counts
 form a table of at most ``partitions`` rows, so broadcasting it is bounded.
-A fixed partition count keeps adaptive execution from coalescing the
-partitions, and the shared range exchange is reused by both branches.
+The sorted rows are checkpointed once to the session's reliable checkpoint
+folder, so the counts and the rows come from the same partitions: two
+separate range exchanges would sample their bounds independently (column
+pruning makes the counting branch a different plan), and the checkpoint also
+survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadsmith.session import checkpoint_root
+
 _MID = "__mid"
 _PART = "__part"
 _OFF = "__off"
@@ -37,12 +42,13 @@ def with_position(df: DataFrame, order: list[str], name: str = "pos", partitions
     n = partitions or default_partitions(df)
     keys = sort_keys(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    marked = ranged.withColumn(_MID, F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    marked = ranged.withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
     counts = marked.groupBy(F.shiftright(F.col(_MID), 33).alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFF))
     joined = marked.join(F.broadcast(offsets), F.shiftright(F.col(_MID), 33) == F.col(_PART), "inner")
-    pos = (F.col(_OFF) + F.bitwise_and(F.col(_MID), F.lit(_LOW_BITS))).cast("long")
+    pos = (F.col(_OFF) + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))).cast("long")
     return joined.withColumn(name, pos).drop(_MID, _PART, _OFF).sortWithinPartitions(*keys)
 
 

@@ -3,7 +3,8 @@
 Spark writes one part file per partition, each with its own header line.
 Options are chosen so that reading the files back with the same schema gives
 the same values: whitespace is never trimmed, quotes are escaped by doubling,
-null is written as an empty field and empty text as ``""``, zone-less
+null is written as an empty field and empty text as ``""`` (told apart again
+on reading through a sentinel for quoted empty fields), zone-less
 timestamps keep their microseconds, and doubles are printed in their
 shortest exact form.  The decimal mark is always ``.``.
 """
@@ -11,6 +12,7 @@ shortest exact form.  The decimal mark is always ``.``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadsmith.sources.tables import csv_read_options
@@ -25,7 +27,6 @@ def csv_write_options(sep: str = ",") -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "nullValue": "",
-        "emptyValue": '""',
         "timestampNTZFormat": NTZ_WRITE_FORMAT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -43,6 +44,18 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     df.write.mode(mode).options(**csv_write_options(sep)).csv(path)
 
 
+# Stands for a quoted empty field while reading, so that empty text and null
+# (an unquoted empty field) stay apart; mapped back to "" right after the scan.
+EMPTY_SENTINEL = "\u0001"
+
+
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read files written by :func:`write_csv` with the schema they were written with."""
-    return spark.read.schema(schema).options(**csv_read_options(sep)).csv(path)
+    df = spark.read.schema(schema).options(**csv_read_options(sep)).option("emptyValue", EMPTY_SENTINEL).csv(path)
+    cols = [
+        F.when(F.col(f.name) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
