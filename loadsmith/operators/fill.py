@@ -39,6 +39,7 @@ def fill(
         raise ValueError(f"unknown fill method {method!r}; expected one of {METHODS}")
     w = spec.window()
     v = F.col(spec.value)
+    keep_salt = SALT in df.columns
     x = spec.with_salt(df).withColumn(spec.value, nan_to_null(v)).withColumn(_P, F.row_number().over(w))
     x = x.withColumn(_A, F.when(spec.in_series(), W.anchor(F.col(_P), F.col(spec.value))))
     need_left = method in ("linear", "forward", "gaps")
@@ -57,5 +58,5 @@ def fill(
         filled = F.coalesce(known, left["v"])
     else:
         filled = F.coalesce(known, W.interpolate_between(pos, left, right), right["v"], left["v"])
-    helpers = [_P, _A, SALT] + ([_L] if need_left else []) + ([_R] if need_right else [])
+    helpers = [_P, _A] + ([] if keep_salt else [SALT]) + ([_L] if need_left else []) + ([_R] if need_right else [])
     return x.withColumn(output, filled).drop(*helpers)

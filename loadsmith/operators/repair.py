@@ -15,7 +15,9 @@ Per series, in series order:
 All steps are built-in window expressions over one :class:`SeriesSpec`
 window: a single hash exchange on the series key and a single sort; the
 Window operators are stacked on that order.  Rows outside any series get a
-null value and are never flagged.
+null value and are never flagged.  When the input already carries the
+series salt (:meth:`SeriesSpec.with_salt`), it is kept, so that later window
+steps over the same series (features, further passes) reuse the exchange.
 """
 
 from __future__ import annotations
@@ -74,6 +76,7 @@ def repair_columns(
     w = spec.window()
     inside = spec.in_series()
     v = F.col(spec.value)
+    keep_salt = SALT in df.columns
     x = (
         spec.with_salt(df)
         .withColumn(ORIGINAL, nan_to_null(v))
@@ -91,7 +94,8 @@ def repair_columns(
         .withColumn(spec.value, fill_expression(F.col(_MASKED), F.col(_P), F.col(_LEFT), F.col(_RIGHT)))
         .withColumn(CHANGED, ~F.col(ORIGINAL).eqNullSafe(F.col(spec.value)))
     )
-    return out.drop(_P, _V0, _MASKED, _ANCHOR, _LEFT, _RIGHT, SALT)
+    helpers = [_P, _V0, _MASKED, _ANCHOR, _LEFT, _RIGHT] + ([] if keep_salt else [SALT])
+    return out.drop(*helpers)
 
 
 def repair(
@@ -101,8 +105,7 @@ def repair(
     window: int = MEDIAN_WINDOW,
 ) -> DataFrame:
     """Every input row and column, with the value column repaired."""
-    cols = df.columns
-    return repair_columns(df, spec, threshold, window).select(*cols)
+    return repair_columns(df, spec, threshold, window).select(*df.columns)
 
 
 def masked_values(
@@ -115,10 +118,12 @@ def masked_values(
     w = spec.window()
     inside = spec.in_series()
     v0 = F.when(inside, zero_to_null(F.col(spec.value)))
+    keep_salt = SALT in df.columns
     x = spec.with_salt(df).withColumn(_V0, v0)
     x = W.add_centered_median(x, finite_or_null(F.col(_V0)), w, MEDIAN, window // 2)
     flag = W.anomaly_flag(F.col(_V0), F.col(MEDIAN), threshold)
-    return x.withColumn(spec.value, F.when(~flag, F.col(_V0))).drop(_V0, MEDIAN, SALT)
+    out = x.withColumn(spec.value, F.when(~flag, F.col(_V0))).drop(_V0, MEDIAN)
+    return out if keep_salt else out.drop(SALT)
 
 
 def summary_counts(repaired: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.sources.tables import csv_read_options
+from loadsmith.sources.tables import read_written_csv, restore_empty_text
 
 BROADCAST_MAX_SPLITS = 100_000
 
@@ -71,7 +71,7 @@ def read_with_row_index(
         out = _attach_offsets(df, [_ORDER], _LOCAL, name, n_files)
         return out.drop(_ORDER, _LOCAL).select(name, *schema.fieldNames())
     if fmt == "csv":
-        raw = reader.options(**csv_read_options(sep)).csv(path)
+        raw = read_written_csv(spark, path, schema, sep)
         n_files = len(raw.inputFiles())
         df = raw.select(
             "*",
@@ -81,5 +81,6 @@ def read_with_row_index(
         )
         df = df.withColumn(_ORDER, _file_order(F.col(_FILE))).drop(_FILE)
         out = _attach_offsets(df, [_ORDER, _BLOCK], _MID, name, n_files * 64)
-        return out.drop(_ORDER, _BLOCK, _MID).select(name, *schema.fieldNames())
+        out = out.drop(_ORDER, _BLOCK, _MID).select(name, *schema.fieldNames())
+        return restore_empty_text(out, schema)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -12,10 +12,9 @@ shortest exact form.  The decimal mark is always ``.``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.sources.tables import csv_read_options
+from loadsmith.sources.tables import read_written_csv, restore_empty_text
 
 NTZ_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -44,18 +43,6 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     df.write.mode(mode).options(**csv_write_options(sep)).csv(path)
 
 
-# Stands for a quoted empty field while reading, so that empty text and null
-# (an unquoted empty field) stay apart; mapped back to "" right after the scan.
-EMPTY_SENTINEL = "\u0001"
-
-
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read files written by :func:`write_csv` with the schema they were written with."""
-    df = spark.read.schema(schema).options(**csv_read_options(sep)).option("emptyValue", EMPTY_SENTINEL).csv(path)
-    cols = [
-        F.when(F.col(f.name) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+    return restore_empty_text(read_written_csv(spark, path, schema, sep), schema)

@@ -82,6 +82,28 @@ def csv_read_options(sep: str = ",") -> dict[str, str]:
     }
 
 
+# Stands for a quoted empty field while reading back written CSV, so that empty
+# text and null (an unquoted empty field) stay apart; mapped back to "".
+EMPTY_SENTINEL = "\u0001"
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Raw reader of files written by the CSV sink; quoted empty text kept as the sentinel."""
+    return spark.read.schema(schema).options(**csv_read_options(sep)).option("emptyValue", EMPTY_SENTINEL).csv(path)
+
+
+def restore_empty_text(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn the quoted-empty sentinel back into empty text in string columns."""
+    cols = [
+        F.when(F.col(f.name) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    others = [c for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*others, *cols)
+
+
 def type_readings(df: DataFrame) -> DataFrame:
     """``DateUTC`` text to a zone-less timestamp and NaN values to null."""
     return df.withColumn("DateUTC", parse_iso_ts(F.col("DateUTC"))).withColumn("Value", nan_to_null(F.col("Value")))
