@@ -27,7 +27,9 @@ _DECIMAL_OR_EXP = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _strict_ntz(text: Column, pattern: Column | None, shape: str, what: str) -> Column:
-    parsed = F.to_timestamp_ntz(text) if pattern is None else F.to_timestamp_ntz(text, pattern)
+    # Text already checked against ``shape`` is ISO, so the fast cast parser
+    # reads it; other layouts need the pattern-based formatter.
+    parsed = text.cast("timestamp_ntz") if pattern is None else F.to_timestamp_ntz(text, pattern)
     # An impossible date of the right shape (31.02.) gives null without ANSI mode.
     invalid = F.when(text.isNotNull(), F.raise_error(F.lit(f"invalid {what} timestamp"))).cast("timestamp_ntz")
     bad_shape = text.isNotNull() & ~text.rlike(shape)
@@ -36,7 +38,7 @@ def _strict_ntz(text: Column, pattern: Column | None, shape: str, what: str) ->
 
 def parse_iso_ts(text: Column) -> Column:
     """ISO ``yyyy-MM-dd HH:mm:ss`` text to ``TIMESTAMP_NTZ``; null stays null."""
-    return _strict_ntz(text, F.lit(ISO_FORMAT), r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "ISO")
+    return _strict_ntz(text, None, r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "ISO")
 
 
 def parse_ts_auto(text: Column) -> Column:
