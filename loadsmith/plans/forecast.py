@@ -1,9 +1,10 @@
 """Train a load forecasting model on the engineered feature table.
 
 The model is a distributed Spark ML linear regression of ``Value`` on the
-calendar parts and the 1- and 24-row lags, each series scaled by its median
-absolute load (a window over the series' own partition, so series of very
-different size share one model).  ``Rolling_Mean_24h`` is left out
+calendar parts and the 1- and 24-row lags, each row scaled by the median
+absolute load of the 24 readings before it in its series, so that series of
+very different size share one model and single mis-scaled readings do not
+dominate the fit.  ``Rolling_Mean_24h`` is left out
 by default because it includes the current reading, i.e. part of the target
 (pass ``features=`` to use it anyway).  The split is by time: rows before the
 ``train_fraction`` time quantile train the model, later rows test it, so no
@@ -17,10 +18,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsmith.plans.features import _export_parsed, features_table
+from loadsmith.operators.features import add_features, drop_incomplete
+from loadsmith.plans.features import FEATURES, _export_parsed
 from loadsmith.spec import EXPORT_SPEC, SeriesSpec
 
 FORECAST_FEATURES = ("Load_Lag_1h", "Load_Lag_24h")
@@ -44,13 +46,20 @@ def _metrics(pred: DataFrame, model: str, prediction: str) -> DataFrame:
     )
 
 
-def scale_by_series(table: DataFrame, spec: SeriesSpec = EXPORT_SPEC) -> DataFrame:
-    """Add ``__scale``, the median absolute training value of the row's series
-    (1 when the series has none)."""
-    w = Window.partitionBy(*spec.keys)
-    train_abs = F.when(F.col("split") == "train", F.abs(F.col(spec.value)))
-    scale = F.percentile_approx(train_abs, 0.5).over(w)
-    return table.withColumn("__scale", F.coalesce(F.when(scale > 0, scale), F.lit(1.0)))
+def model_table(parsed: DataFrame, spec: SeriesSpec = EXPORT_SPEC, rows: int = 24) -> DataFrame:
+    """The complete-row feature table plus ``__scale``: the median absolute load
+    of the ``rows`` readings before each row in its series (known at forecast
+    time, so nothing leaks from the target or the future; 1 when unknown).
+
+    The scale is computed before incomplete rows are dropped, on the same
+    series window as the features, so it adds no shuffle.
+    """
+    out_cols = [c for c in parsed.columns if c != spec.tiebreak] + FEATURES
+    salted = spec.with_salt(parsed)
+    featured = add_features(salted, spec)
+    scale = F.percentile(F.abs(F.col(spec.value)), 0.5).over(spec.window().rowsBetween(-rows, -1))
+    scaled = featured.withColumn("__scale", F.coalesce(F.when(scale > 0, scale), F.lit(1.0)))
+    return drop_incomplete(scaled.select(*out_cols, "__scale"), out_cols)
 
 
 def train_forecast(
@@ -59,10 +68,10 @@ def train_forecast(
     one_hot: tuple[str, ...] = ONE_HOT,
     train_fraction: float = 0.8,
 ):
-    """Fit the model on the early period; return ``(model, metrics)``."""
+    """Fit the model on the early period of a :func:`model_table`; return ``(model, metrics)``."""
     cutoff = time_cutoff(table, train_fraction)
     micros = F.unix_micros(F.col("DateUTC").cast("timestamp"))
-    data = scale_by_series(table.withColumn("split", F.when(micros < F.lit(cutoff), "train").otherwise("test")))
+    data = table.withColumn("split", F.when(micros < F.lit(cutoff), "train").otherwise("test"))
     scaled = [f"{c}_scaled" for c in features]
     for c, name in zip(features, scaled):
         data = data.withColumn(name, F.col(c) / F.col("__scale"))
@@ -87,6 +96,5 @@ def train_forecast(
 
 def train_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out and in-sample errors of a load forecast trained on the feature table."""
-    table = features_table(_export_parsed(spark, data_dir))
-    _, metrics = train_forecast(table)
+    _, metrics = train_forecast(model_table(_export_parsed(spark, data_dir)))
     return metrics

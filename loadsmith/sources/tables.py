@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.functions.parsing import parse_iso_ts
+from loadsmith.functions.parsing import parse_iso_ts, parse_ts_auto
 from loadsmith.functions.tokens import nan_to_null, null_if_missing
 
 READINGS_SCHEMA = T.StructType(
@@ -104,17 +104,22 @@ def restore_empty_text(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*others, *cols)
 
 
-def type_readings(df: DataFrame) -> DataFrame:
-    """``DateUTC`` text to a zone-less timestamp and NaN values to null."""
-    return df.withColumn("DateUTC", parse_iso_ts(F.col("DateUTC"))).withColumn("Value", nan_to_null(F.col("Value")))
+def type_readings(df: DataFrame, any_iso: bool = False) -> DataFrame:
+    """``DateUTC`` text to a zone-less timestamp and NaN values to null.
+
+    ``any_iso`` also accepts ISO text with a fraction or a ``T`` separator,
+    as written by this library's CSV sink.
+    """
+    parse = parse_ts_auto if any_iso else parse_iso_ts
+    return df.withColumn("DateUTC", parse(F.col("DateUTC"))).withColumn("Value", nan_to_null(F.col("Value")))
 
 
 def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return type_readings(read_table(spark, path, READINGS_SCHEMA, fmt))
+    return type_readings(read_table(spark, path, READINGS_SCHEMA, fmt), any_iso=fmt == "csv")
 
 
 def read_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return type_readings(read_table(spark, path, CLEANED_SCHEMA, fmt))
+    return type_readings(read_table(spark, path, CLEANED_SCHEMA, fmt), any_iso=fmt == "csv")
 
 
 def read_export_text(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ";") -> DataFrame:
