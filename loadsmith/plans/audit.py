@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.operators import repair as R
+from loadsmith.operators.strategy import repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.plans.cleaning import changed_report, first_rows
 from loadsmith.sources.tables import read_cleaned, table_path
@@ -24,7 +25,7 @@ REPORT_ORDER = ["CountryCode", "area_code", "DateUTC", "Original_Index"]
 
 def audit_repair(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.AUDIT_THRESHOLD) -> DataFrame:
     """``repair_columns`` at the audit threshold."""
-    return R.repair_columns(df, spec, threshold)
+    return repair_columns_at_scale(df, spec, threshold)
 
 
 def audit_report(

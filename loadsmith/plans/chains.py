@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsmith.functions.calendar import add_year
+from loadsmith.functions.calendar import add_calendar, add_year
 from loadsmith.operators import repair as R
 from loadsmith.operators.features import add_features, drop_incomplete, feature_columns
 from loadsmith.operators.ordering import sort_keys
+from loadsmith.operators.strategy import add_history_at_scale, choose, repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.plans.cleaning import CLEAN_SERIES_SQL, CLEAN_WRITE_ORDER, first_rows, run_clean
 from loadsmith.plans.tables import SCAN_CSV_LINES_SQL
@@ -37,7 +38,12 @@ def clean_features(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: fl
 
     The salt column is added once and kept through both steps, so the
     repair's windows and the feature windows run on one exchange and sort.
+    Series too long for one task run per time block instead.
     """
+    if choose(df, spec) == "blocked":
+        repaired = repair_columns_at_scale(df, spec, threshold, strategy="blocked").select(*df.columns)
+        dated = add_calendar(add_year(repaired, spec.time), spec.time)
+        return add_history_at_scale(dated, spec, strategy="blocked")
     salted = spec.with_salt(df)
     repaired = add_year(R.repair(salted, spec, threshold), spec.time)
     return add_features(repaired, spec).drop(SALT)
@@ -62,7 +68,7 @@ def clean_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_clean(readings, new_run_folder(spark, "clean_then_audit"))
     written = read_with_row_index(spark, run.path, run.table.schema, fmt="csv", sep=",", name="Original_Index")
     spec = DEFAULT_SPEC.with_tiebreak("Original_Index")
-    repaired = R.repair_columns(written, spec, R.AUDIT_THRESHOLD)
+    repaired = repair_columns_at_scale(written, spec, R.AUDIT_THRESHOLD)
     report = repaired.where(F.col(R.CHANGED)).select(
         "Original_Index",
         "line_no",

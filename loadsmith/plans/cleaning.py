@@ -23,6 +23,7 @@ from loadsmith.functions.parsing import parse_ts_auto
 from loadsmith.operators import repair as R
 from loadsmith.operators.fill import fill
 from loadsmith.operators.ordering import sort_keys
+from loadsmith.operators.strategy import repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
 from loadsmith.sources.sinks import read_csv_back, write_csv
@@ -68,7 +69,7 @@ def run_clean(
 ) -> CleanRun:
     """Clean ``df``, write it as comma CSV in export order, and read it back."""
     cols = df.columns
-    repaired = add_year(R.repair_columns(df, spec, threshold), spec.time)
+    repaired = add_year(repair_columns_at_scale(df, spec, threshold), spec.time)
     out_cols = [*cols, "year"] if "year" not in cols else cols
     ordered = repaired.orderBy(*sort_keys(write_order(spec)))
     obs = Observation("clean_counts")
@@ -109,7 +110,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.repair_columns(_readings(spark, data_dir))
+    return repair_columns_at_scale(_readings(spark, data_dir))
 
 
 def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from loadsmith.functions import calendar as C
 from loadsmith.functions.parsing import parse_dayfirst_ts, parse_multidot_number
 from loadsmith.functions.tokens import null_if_missing
-from loadsmith.operators.features import add_features, add_history, drop_incomplete, feature_columns as feature_names
+from loadsmith.operators.features import drop_incomplete, feature_columns as feature_names
+from loadsmith.operators.strategy import add_history_at_scale
 from loadsmith.operators.ordering import sort_keys, with_position
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
@@ -41,7 +42,7 @@ def parse_export(df: DataFrame) -> DataFrame:
 def features_table(df: DataFrame, spec: SeriesSpec = EXPORT_SPEC) -> DataFrame:
     """Input columns plus the seven features, complete rows only."""
     out_cols = [c for c in df.columns if c != spec.tiebreak] + FEATURES
-    featured = add_features(df, spec)
+    featured = add_history_at_scale(C.add_calendar(df, spec.time), spec)
     return drop_incomplete(featured.select(*out_cols, spec.tiebreak), out_cols)
 
 
@@ -127,7 +128,8 @@ def sink_csv_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven features for every reading of the cleaned extract; no row dropped."""
-    return add_features(_cleaned(spark, data_dir), DEFAULT_SPEC).select(*CLEANED_FEATURE_COLUMNS)
+    cleaned = C.add_calendar(_cleaned(spark, data_dir))
+    return add_history_at_scale(cleaned, DEFAULT_SPEC).select(*CLEANED_FEATURE_COLUMNS)
 
 
 def features_on_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +138,7 @@ def features_on_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    featured = add_history(_cleaned(spark, data_dir), DEFAULT_SPEC)
+    featured = add_history_at_scale(_cleaned(spark, data_dir), DEFAULT_SPEC)
     return featured.select("line_no", "CountryCode", "area_code", "DateUTC", "Value", column)
 
 
