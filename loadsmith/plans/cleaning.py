@@ -43,7 +43,8 @@ def clean(
     window: int = R.MEDIAN_WINDOW,
 ) -> DataFrame:
     """Every input row and column, ``Value`` repaired, plus ``year`` of the time."""
-    return add_year(R.repair(df, spec, threshold, window), spec.time)
+    repaired = repair_columns_at_scale(df, spec, threshold, window).select(*df.columns)
+    return add_year(repaired, spec.time)
 
 
 @dataclass
