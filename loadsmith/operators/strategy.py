@@ -25,7 +25,11 @@ DEFAULT_MAX_SERIES_ROWS = 5_000_000
 
 
 def longest_series(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> int:
-    row = df.where(spec.in_series()).groupBy(*spec.keys).count().agg(F.max("count").alias("m")).first()
+    # Key-less groups are ignored by a conditional maximum rather than a filter:
+    # a filter on the keys would be pushed below the aggregation and into
+    # (re-evaluating) whatever expression produced the key columns.
+    counts = df.groupBy(*spec.keys).count()
+    row = counts.agg(F.max(F.when(spec.in_series(), F.col("count"))).alias("m")).first()
     return int(row["m"] or 0)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from loadsmith.functions.calendar import add_calendar, add_year
 from loadsmith.operators import repair as R
 from loadsmith.operators.features import add_features, drop_incomplete, feature_columns
-from loadsmith.operators.ordering import sort_keys
 from loadsmith.operators.strategy import add_history_at_scale, choose, repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.plans.cleaning import CLEAN_SERIES_SQL, CLEAN_WRITE_ORDER, first_rows, run_clean
@@ -92,8 +91,9 @@ def clean_csv_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parse_raw_lines(read_csv_lines(spark, table_path(data_dir, "load_csv_lines")))
     table = clean_to_features_table(rows, CSV_CHAIN_COLUMNS)
     out = new_run_folder(spark, "clean_csv_to_features")
-    ordered = table.orderBy(*sort_keys(["DateUTC", "CountryCode", "area_code", "line_no"]))
-    write_csv(ordered, out, sep=";", mode="overwrite")
+    # No order is asked of this file, so the rows are written as the series
+    # windows leave them, without a global sort.
+    write_csv(table, out, sep=";", mode="overwrite")
     return read_csv_back(spark, out, table.schema, sep=";")
 
 

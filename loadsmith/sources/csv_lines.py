@@ -20,8 +20,9 @@ from loadsmith.functions.tokens import fail_if, null_if_missing
 
 RAW_FIELDS = ("DateUTC", "CountryCode", "area_code", "Value", "measure_item", "cov_ratio")
 
-# A comma followed by an even number of double quotes up to the end of line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and its closing comma: a quoted field (doubled quotes inside) or
+# plain text up to the next comma.  Matched left to right in linear time.
+_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 
 
 def _unquote(field):
@@ -32,7 +33,7 @@ def _unquote(field):
 
 def split_csv_fields(lines: DataFrame, fields: tuple[str, ...] = RAW_FIELDS, line_col: str = "line") -> DataFrame:
     """Split ``line_col`` into string columns named ``fields``, tokens as null."""
-    parts = F.split(F.col(line_col), _SPLIT, -1)
+    parts = F.regexp_extract_all(F.concat(F.col(line_col), F.lit(",")), F.lit(_FIELD), 1)
     width = F.size(parts)
     checked = fail_if(width > len(fields), f"a line has more than {len(fields)} fields", parts)
     x = lines.withColumn("__parts", checked)
@@ -42,9 +43,17 @@ def split_csv_fields(lines: DataFrame, fields: tuple[str, ...] = RAW_FIELDS, lin
 
 
 def header_text(lines: DataFrame, line_col: str = "line", order_col: str = "line_no") -> str | None:
-    """Text of the first line (a one-row aggregate, partial on the map side)."""
-    row = lines.agg(F.min_by(F.col(line_col), F.col(order_col)).alias("header")).first()
-    return None if row is None else row["header"]
+    """Text of the first line.
+
+    The smallest line number comes from the narrow number column alone; the
+    line itself is then a point lookup that the Parquet reader answers from
+    one row group (the filter is pushed to the scan).
+    """
+    first = lines.agg(F.min(order_col).alias("m")).first()["m"]
+    if first is None:
+        return None
+    row = lines.where(F.col(order_col) == F.lit(first)).select(line_col).first()
+    return None if row is None else row[line_col]
 
 
 def drop_header_and_blank(lines: DataFrame, line_col: str = "line", order_col: str = "line_no") -> DataFrame:
