@@ -12,7 +12,8 @@ series are appended to a table in the run folder, and the still-active rows
 are checkpointed, which also cuts the lineage between passes.  The per-series
 "changed" flag is a window over the same partitioning as the repair, so a
 pass costs no extra shuffle, and the checkpoint keeps the partitioning for
-the next pass.
+the next pass.  For series too long for one task the passes run per time
+block, and the per-series flag comes from a small aggregate joined back.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.operators import repair as R
+from loadsmith.operators.strategy import choose, repair_columns_at_scale
 from loadsmith.session import checkpoint_root, new_run_folder
 from loadsmith.sources.tables import read_readings, table_path
 from loadsmith.spec import DEFAULT_SPEC, SALT, SeriesSpec
@@ -45,15 +47,19 @@ def clean_until_stable_table(
     checkpoint_root(spark)
     cols = df.columns
     done_path = f"{work_dir}/finished"
-    active = spec.with_salt(df)
+    blocked = choose(df, spec) == "blocked"
+    active = df if blocked else spec.with_salt(df)
     passes = 0
     wrote_done = False
     while True:
         passes += 1
-        repaired = R.repair_columns(active, spec, threshold)
-        flagged = repaired.withColumn(
-            _SERIES_CHANGED, F.max(F.col(R.CHANGED).cast("int")).over(spec.series_window()) == 1
-        )
+        if blocked:
+            flagged = _blocked_pass(active.select(*cols), spec, threshold).withColumn(SALT, spec.salt())
+        else:
+            repaired = R.repair_columns(active, spec, threshold)
+            flagged = repaired.withColumn(
+                _SERIES_CHANGED, F.max(F.col(R.CHANGED).cast("int")).over(spec.series_window()) == 1
+            )
         current = flagged.select(*cols, SALT, R.CHANGED, _SERIES_CHANGED).checkpoint(eager=True)
         changed = current.agg(F.count_if(F.col(R.CHANGED)).alias("n")).first()["n"]
         log.info("pass %d changed %d rows", passes, changed)
@@ -68,6 +74,16 @@ def clean_until_stable_table(
     return result.withColumn("passes", F.lit(passes).cast("int")), passes
 
 
+def _blocked_pass(active: DataFrame, spec: SeriesSpec, threshold: float) -> DataFrame:
+    """One pass per time block; a series' "changed" flag comes from a
+    one-row-per-series aggregate instead of a window over the whole series."""
+    repaired = repair_columns_at_scale(active, spec, threshold, strategy="blocked")
+    per_series = repaired.groupBy(*spec.keys).agg(F.max(F.col(R.CHANGED)).alias("__any"))
+    joined = repaired.join(per_series, list(spec.keys), "left")
+    # Rows without a key form no series: their own change decides.
+    return joined.withColumn(_SERIES_CHANGED, F.coalesce(F.col("__any"), F.col(R.CHANGED))).drop("__any")
+
+
 def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values after repeating the cleaning repair until a pass changes nothing."""
     readings = read_readings(spark, table_path(data_dir, "load_readings"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadsmith.operators import strategy
-from loadsmith.plans import audit, chains, cleaning, features
+from loadsmith.plans import audit, chains, cleaning, features, iterate
 from loadsmith.sources.tables import read_readings, table_path
 from tests.compare import assert_same_rows
 
@@ -53,3 +53,11 @@ def test_blocked_plan_partitions_by_block(spark, small_dir, blocked):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "__block" in text
     assert "unboundedfollowing" not in text.lower()
+
+
+def test_blocked_until_stable_equals_per_series(spark, odd_dir, blocked):
+    spark.conf.set(strategy.BLOCK_HOURS_CONF, "3")
+    got = {r["line_no"]: (r["Value"], r["passes"]) for r in iterate.clean_until_stable(spark, odd_dir).collect()}
+    spark.conf.set(strategy.STRATEGY_CONF, "series")
+    want = {r["line_no"]: (r["Value"], r["passes"]) for r in iterate.clean_until_stable(spark, odd_dir).collect()}
+    assert got == want
