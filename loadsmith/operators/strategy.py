@@ -1,11 +1,13 @@
 """Choose between per-series and per-block execution of the series windows.
 
 Per-series windows need one shuffle and are the fastest plan while every
-series fits comfortably in one task.  When the longest series exceeds
-``spark.loadsmith.maxSeriesRows`` rows (default 5,000,000), the windows run
-per time block instead (:mod:`loadsmith.operators.blocked`).  The check is a
-single aggregation over the key columns, partial on the map side, of which
-one number reaches the driver.
+series fits comfortably in one task.  When the longest series is larger than
+one task's fair share of all rows (total rows over the default parallelism)
+and than 1,000,000 rows, the windows run per time block instead
+(:mod:`loadsmith.operators.blocked`).  ``spark.loadsmith.maxSeriesRows`` sets
+a fixed row limit instead, and ``spark.loadsmith.seriesStrategy`` forces
+``series`` or ``blocked``.  The check is a single aggregation over the key
+columns, partial on the map side, of which two numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -21,16 +23,23 @@ from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 MAX_SERIES_ROWS_CONF = "spark.loadsmith.maxSeriesRows"
 BLOCK_HOURS_CONF = "spark.loadsmith.blockHours"
 STRATEGY_CONF = "spark.loadsmith.seriesStrategy"
-DEFAULT_MAX_SERIES_ROWS = 5_000_000
+MIN_BLOCKED_SERIES_ROWS = 1_000_000
 
 
-def longest_series(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> int:
+def series_sizes(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> tuple[int, int]:
+    """Rows of the longest series and rows in total."""
     # Key-less groups are ignored by a conditional maximum rather than a filter:
     # a filter on the keys would be pushed below the aggregation and into
     # (re-evaluating) whatever expression produced the key columns.
     counts = df.groupBy(*spec.keys).count()
-    row = counts.agg(F.max(F.when(spec.in_series(), F.col("count"))).alias("m")).first()
-    return int(row["m"] or 0)
+    row = counts.agg(
+        F.max(F.when(spec.in_series(), F.col("count"))).alias("m"), F.sum("count").alias("n")
+    ).first()
+    return int(row["m"] or 0), int(row["n"] or 0)
+
+
+def longest_series(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> int:
+    return series_sizes(df, spec)[0]
 
 
 def choose(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> str:
@@ -39,8 +48,14 @@ def choose(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> str:
     strategy = conf.get(STRATEGY_CONF, "auto")
     if strategy in ("series", "blocked"):
         return strategy
-    limit = int(conf.get(MAX_SERIES_ROWS_CONF, str(DEFAULT_MAX_SERIES_ROWS)))
-    return "blocked" if longest_series(df, spec) > limit else "series"
+    longest, total = series_sizes(df, spec)
+    fixed = conf.get(MAX_SERIES_ROWS_CONF, None)
+    if fixed:
+        limit = int(fixed)
+    else:
+        share = total // max(1, df.sparkSession.sparkContext.defaultParallelism)
+        limit = max(MIN_BLOCKED_SERIES_ROWS, share)
+    return "blocked" if longest > limit else "series"
 
 
 def _block_hours(df: DataFrame) -> int:
