@@ -183,6 +183,7 @@ def add_history_blocked(
     lags=(1, 24),
     mean_rows: int = 24,
     block_hours: int = DEFAULT_BLOCK_HOURS,
+    include_current: bool = True,
 ) -> DataFrame:
     """Lags and the trailing mean as in ``add_history``, computed per time block.
 
@@ -192,7 +193,7 @@ def add_history_blocked(
     """
     from loadsmith.operators.features import lag_name, mean_name
 
-    reach = max(max(lags), mean_rows - 1)
+    reach = max(max(lags), mean_rows - 1 if include_current else mean_rows)
     cols = df.columns
     value = nan_to_null(F.col(spec.value))
     inside = df.where(spec.in_series()).withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
@@ -230,6 +231,6 @@ def add_history_blocked(
     wb = _block_window(spec)
     for k in lags:
         u = u.withColumn(lag_name(k), W.lag_value(value, wb, k))
-    u = u.withColumn(mean_name(mean_rows), W.trailing_mean(value, wb, mean_rows))
+    u = u.withColumn(mean_name(mean_rows), W.trailing_mean(value, wb, mean_rows, include_current))
     own = u.where(~F.col(HALO)).drop(HALO, BLOCK)
     return own.unionByName(outside).select(*cols, *[lag_name(k) for k in lags], mean_name(mean_rows))

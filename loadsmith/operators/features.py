@@ -50,11 +50,7 @@ def add_history(
     df = spec.with_salt(df)
     for k in lags:
         df = with_checked_column(df, lag_name(k), F.when(inside, W.lag_value(v, w, k)))
-    if include_current:
-        mean = W.trailing_mean(v, w, mean_rows)
-    else:
-        finite = F.when(F.abs(v) < F.lit(W.INF), v)
-        mean = F.avg(finite).over(w.rowsBetween(-mean_rows, -1))
+    mean = W.trailing_mean(v, w, mean_rows, include_current)
     df = with_checked_column(df, mean_name(mean_rows), F.when(inside, mean))
     return df.drop(SALT) if salted else df
 

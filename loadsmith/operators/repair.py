@@ -134,8 +134,8 @@ def summary_counts(repaired: DataFrame) -> DataFrame:
     )
 
 
-def counts_by_series(repaired: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per-series quality counts of a ``repair_columns`` result.
+def counts_by_series(repaired: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per-series (and per ``by`` column) quality counts of a ``repair_columns`` result.
 
     Rows outside any series are left out; the aggregation is partial on the
     map side, so only one small row per series and task is shuffled.
@@ -143,7 +143,7 @@ def counts_by_series(repaired: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Da
     missing = F.col(ORIGINAL).isNull() | (F.col(ORIGINAL) == 0)
     return (
         repaired.where(spec.in_series())
-        .groupBy(*spec.keys)
+        .groupBy(*spec.keys, *by)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(missing).alias("missing_rows"),

@@ -82,9 +82,10 @@ def add_history_at_scale(
     lags=FT.DEFAULT_LAGS,
     mean_rows: int = FT.DEFAULT_MEAN_ROWS,
     strategy: str | None = None,
+    include_current: bool = True,
 ) -> DataFrame:
     """``add_history`` with the execution strategy chosen for the data."""
     how = strategy or choose(df, spec)
     if how == "blocked":
-        return B.add_history_blocked(df, spec, lags, mean_rows, _block_hours(df))
-    return FT.add_history(df, spec, lags, mean_rows)
+        return B.add_history_blocked(df, spec, lags, mean_rows, _block_hours(df), include_current)
+    return FT.add_history(df, spec, lags, mean_rows, include_current)

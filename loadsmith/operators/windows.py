@@ -67,10 +67,13 @@ def lag_value(col: Column, w: WindowSpec, k: int) -> Column:
     return F.lag(col, k).over(w)
 
 
-def trailing_mean(col: Column, w: WindowSpec, rows: int = 24) -> Column:
-    """Mean of the finite non-null values among the row and the ``rows - 1`` before."""
+def trailing_mean(col: Column, w: WindowSpec, rows: int = 24, include_current: bool = True) -> Column:
+    """Mean of the finite non-null values among the row and the ``rows - 1`` before,
+    or, with ``include_current=False``, among the ``rows`` before the row."""
     finite = F.when(F.abs(col) < F.lit(INF), col)
-    return F.avg(finite).over(w.rowsBetween(-(rows - 1), Window.currentRow))
+    if include_current:
+        return F.avg(finite).over(w.rowsBetween(-(rows - 1), Window.currentRow))
+    return F.avg(finite).over(w.rowsBetween(-rows, -1))
 
 
 def anchor(position: Column, value: Column) -> Column:

@@ -146,6 +146,14 @@ def repair_counts_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.counts_by_series(_repaired(spark, data_dir))
 
 
+def repair_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and calendar year: rows, missing inputs, flags, changes and
+    unfilled values of the cleaning job, to see whether dropouts cluster in time.
+    Series run across years, so the repair itself sees whole series."""
+    repaired = add_year(_repaired(spark, data_dir))
+    return R.counts_by_series(repaired, by=("year",))
+
+
 def repair_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair with its working columns for every reading."""
     return _repaired(spark, data_dir).select(
@@ -249,6 +257,14 @@ SELECT CountryCode, area_code, count(*) AS rows,
        count(*) FILTER (WHERE Value IS NULL) AS unfilled_rows
 FROM repaired WHERE __in GROUP BY CountryCode, area_code"""
 
+REPAIR_COUNTS_BY_YEAR_SQL = f"""{_REPAIR_060}
+SELECT CountryCode, area_code, CAST(year(DateUTC) AS INTEGER) AS year, count(*) AS rows,
+       count(*) FILTER (WHERE Original_Value IS NULL OR Original_Value = 0) AS missing_rows,
+       count(*) FILTER (WHERE is_flagged) AS flagged_rows,
+       count(*) FILTER (WHERE is_changed) AS changed_rows,
+       count(*) FILTER (WHERE Value IS NULL) AS unfilled_rows
+FROM repaired WHERE __in GROUP BY CountryCode, area_code, year(DateUTC)"""
+
 REPAIR_CORE_SQL = f"""{_REPAIR_060}
 SELECT {_POINT}, Original_Value, rolling_median, Deviation, is_flagged, Value FROM repaired"""
 

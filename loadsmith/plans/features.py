@@ -132,6 +132,15 @@ def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_history_at_scale(cleaned, DEFAULT_SPEC).select(*CLEANED_FEATURE_COLUMNS)
 
 
+def feature_columns_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven features for every cleaned reading, with the trailing mean over
+    the 24 readings before it (not itself), so a forecast of ``Value`` from
+    these columns never sees its own target."""
+    cleaned = C.add_calendar(_cleaned(spark, data_dir))
+    featured = add_history_at_scale(cleaned, DEFAULT_SPEC, include_current=False)
+    return featured.select(*CLEANED_FEATURE_COLUMNS)
+
+
 def features_on_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job on the typed cleaned extract, complete rows only."""
     return drop_incomplete(feature_columns(spark, data_dir))
@@ -191,6 +200,9 @@ _EXPORT_INDEXED = "SELECT row_number() OVER () - 1 AS row_index, * FROM load_exp
 FEATURE_COLUMNS_SQL = f"""WITH {S.feature_ctes(_CLEANED, "line_no").lstrip()}
 SELECT {", ".join(CLEANED_FEATURE_COLUMNS)} FROM featured"""
 
+FEATURE_COLUMNS_LEAK_FREE_SQL = f"""WITH {S.feature_ctes(_CLEANED, "line_no", include_current=False).lstrip()}
+SELECT {", ".join(CLEANED_FEATURE_COLUMNS)} FROM featured"""
+
 FEATURES_ON_CLEANED_SQL = f"""SELECT * FROM ({FEATURE_COLUMNS_SQL})
 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in CLEANED_FEATURE_COLUMNS)}
   AND NOT isnan(Value) AND NOT isnan(Load_Lag_1h) AND NOT isnan(Load_Lag_24h) AND NOT isnan(Rolling_Mean_24h)"""

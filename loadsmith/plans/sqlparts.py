@@ -110,7 +110,7 @@ f2 AS (SELECT *,
 filled AS (SELECT * EXCLUDE (__p, __L, __R), {parts[method]} AS Value_filled FROM f2)"""
 
 
-def feature_ctes(source: str, tiebreak: str, lags=(1, 24), mean_rows: int = 24) -> str:
+def feature_ctes(source: str, tiebreak: str, lags=(1, 24), mean_rows: int = 24, include_current: bool = True) -> str:
     """CTEs ending in ``featured``: source columns plus the seven feature columns.
 
     The trailing mean adds the known finite values oldest first, as Spark's
@@ -118,7 +118,10 @@ def feature_ctes(source: str, tiebreak: str, lags=(1, 24), mean_rows: int = 24)
     """
     w = series_window(tiebreak)
     fin = "CASE WHEN abs(Value) < 'Infinity'::DOUBLE THEN Value END"
-    terms = [f"lag({fin}, {k}) OVER ({w})" for k in range(mean_rows - 1, 0, -1)] + [fin]
+    if include_current:
+        terms = [f"lag({fin}, {k}) OVER ({w})" for k in range(mean_rows - 1, 0, -1)] + [fin]
+    else:
+        terms = [f"lag({fin}, {k}) OVER ({w})" for k in range(mean_rows, 0, -1)]
     total = "CAST(0.0 AS DOUBLE)"
     for term in terms:
         total = f"({total} + COALESCE({term}, 0.0))"

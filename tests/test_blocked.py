@@ -16,6 +16,8 @@ JOBS = [
     (cleaning.clean_series, cleaning.CLEAN_SERIES_SQL),
     (audit.change_report, audit.CHANGE_REPORT_SQL),
     (features.feature_columns, features.FEATURE_COLUMNS_SQL),
+    (features.feature_columns_leak_free, features.FEATURE_COLUMNS_LEAK_FREE_SQL),
+    (cleaning.repair_counts_by_year, cleaning.REPAIR_COUNTS_BY_YEAR_SQL),
     (features.build_features, features.BUILD_FEATURES_SQL),
     (chains.clean_to_features, chains.CLEAN_TO_FEATURES_SQL),
     (chains.clean_then_audit, chains.CLEAN_THEN_AUDIT_SQL),
