@@ -2,9 +2,9 @@
 
 ``clean`` repairs every series (see :mod:`loadsmith.operators.repair`) and adds
 ``year``.  ``run_clean`` is the production job: it writes the cleaned table as
-comma CSV in year, series and time order and reports the number of flagged
-and changed rows through an observation on the written rows, so the counts
-cost no second pass over the data.
+comma CSV in year, series and time order (in ``year=`` folders) and reports
+the number of flagged and changed rows through an observation on the written
+rows, so the counts cost no second pass over the data.
 
 The ``*(spark, data_dir)`` functions at the bottom run one job each over the
 tables stored below ``data_dir``.
@@ -23,12 +23,12 @@ from loadsmith.functions.parsing import parse_ts_auto
 from loadsmith.operators import repair as R
 from loadsmith.operators.fill import fill
 from loadsmith.operators.ordering import sort_keys
-from loadsmith.operators.strategy import repair_columns_at_scale
+from loadsmith.operators.strategy import choose, repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
 from loadsmith.sources.sinks import read_csv_back, write_csv
 from loadsmith.sources.tables import READINGS_SCHEMA, read_readings, read_table, table_path
-from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
+from loadsmith.spec import DEFAULT_SPEC, SALT, SeriesSpec
 
 log = logging.getLogger(__name__)
 
@@ -68,22 +68,48 @@ def run_clean(
     threshold: float = R.CLEAN_THRESHOLD,
     mode: str = "errorifexists",
 ) -> CleanRun:
-    """Clean ``df``, write it as comma CSV in export order, and read it back."""
+    """Clean ``df``, write it as comma CSV in export order, and read it back.
+
+    The table is written in ``year=`` folders.  The rows are range-partitioned
+    by series (key-less rows last) before the repair windows, so one shuffle
+    both groups each series for its windows and orders the part files; a
+    local sort by year, series and time then gives every file its order.
+    Reading the folders in year order and the files in part order returns
+    the rows in year, series, time and tie-break order, and readers can skip
+    years by folder.  Series too long for one task are repaired per time
+    block and range-partitioned by series and time afterwards.
+    """
+    final, obs = clean_for_writing(df, spec, threshold)
+    write_csv(final, out_path, sep=",", mode=mode, partition_by=["year"])
+    counts = obs.get
+    log.info("cleaning flagged %s rows and changed %s rows", counts["flagged_rows"], counts["changed_rows"])
+    table = read_csv_back(df.sparkSession, out_path, final.schema)
+    return CleanRun(table, out_path, int(counts["flagged_rows"]), int(counts["changed_rows"]))
+
+
+def clean_for_writing(
+    df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.CLEAN_THRESHOLD
+) -> tuple[DataFrame, Observation]:
+    """The cleaned rows as :func:`run_clean` writes them, and the observation
+    that collects their flagged and changed counts during the write."""
+    spark = df.sparkSession
     cols = df.columns
-    repaired = add_year(repair_columns_at_scale(df, spec, threshold), spec.time)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    last = [F.col(k).asc_nulls_last() for k in spec.keys]
+    if choose(df, spec) == "blocked":
+        repaired = repair_columns_at_scale(df, spec, threshold, strategy="blocked")
+        repaired = repaired.repartitionByRange(parts, *last, *spec.order_cols())
+    else:
+        ranged = spec.with_salt(df).repartitionByRange(parts, *last, F.col(SALT).asc_nulls_last())
+        repaired = R.repair_columns(ranged, spec, threshold)
+    dated = add_year(repaired, spec.time)
     out_cols = [*cols, "year"] if "year" not in cols else cols
-    ordered = repaired.orderBy(*sort_keys(write_order(spec)))
+    ordered = dated.sortWithinPartitions(*sort_keys(write_order(spec)))
     obs = Observation("clean_counts")
-    # Observed above the sort, so the range exchange's sampling pass is not counted.
     observed = ordered.observe(
         obs, F.count_if(F.col(R.FLAG)).alias("flagged_rows"), F.count_if(F.col(R.CHANGED)).alias("changed_rows")
     )
-    final = observed.select(*out_cols)
-    write_csv(final, out_path, sep=",", mode=mode)
-    counts = obs.get
-    log.info("cleaning flagged %s rows and changed %s rows", counts["flagged_rows"], counts["changed_rows"])
-    table = read_csv_back(df.sparkSession, out_path, final.schema)
-    return CleanRun(table, out_path, int(counts["flagged_rows"]), int(counts["changed_rows"]))
+    return observed.select(*out_cols), obs
 
 
 def changed_report(repaired: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, index_col: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ row order, so the position is computed explicitly:
   the running row count of the splits before it (grouped by file path and
   ``_metadata.file_block_start``).
 
-Files are taken in path order (part files by their part number), and a
+Files are taken in folder order, then by part number, and a
 running total of their row counts turns file-local indexes into one global,
 consecutive index.  The per-file (or per-split) table is small; it is
 broadcast only when the listed file count proves it small, and joined with a
@@ -35,8 +35,11 @@ _MID = "__mid"
 
 
 def _file_order(path_col):
-    part = F.regexp_extract(path_col, r"part-(\d+)", 1)
-    return F.struct(F.when(part == "", F.lit(None)).otherwise(part.cast("long")).alias("part"), path_col.alias("path"))
+    """Files in folder order, then by part number, then by name."""
+    folder = F.regexp_extract(path_col, r"^(.*)/[^/]*$", 1)
+    part = F.regexp_extract(path_col, r"part-(\d+)[^/]*$", 1)
+    number = F.when(part == "", F.lit(None)).otherwise(part.cast("long"))
+    return F.struct(folder.alias("folder"), number.alias("part"), path_col.alias("path"))
 
 
 def _attach_offsets(df: DataFrame, split_cols: list[str], local: str, name: str, n_files: int) -> DataFrame:

@@ -34,13 +34,19 @@ def csv_write_options(sep: str = ",") -> dict[str, str]:
     }
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+def write_csv(
+    df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists", partition_by: list[str] | None = None
+) -> None:
     """Write ``df`` as headed delimited text at ``path``.
 
     ``mode="overwrite"`` replaces whatever is at the target; the default
-    refuses to touch an existing path.
+    refuses to touch an existing path.  ``partition_by`` writes one folder per
+    value (``name=value``); reading the root folder back restores the column.
     """
-    df.write.mode(mode).options(**csv_write_options(sep)).csv(path)
+    writer = df.write.mode(mode).options(**csv_write_options(sep))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:

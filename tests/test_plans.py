@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from loadsmith.plans import chains, cleaning, features, tables
+from loadsmith.sources.tables import read_readings, table_path
 
 
 def plan_text(df) -> str:
@@ -67,3 +68,10 @@ def test_positions_are_parallel(spark, small_dir):
 def test_first_changes_is_a_top_k(spark, small_dir):
     text = plan_text(cleaning.first_changes(spark, small_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_cleaning_write_shuffles_once(spark, small_dir):
+    readings = read_readings(spark, table_path(small_dir, "load_readings"))
+    final, _ = cleaning.clean_for_writing(readings)
+    text = plan_text(final)
+    assert exchanges(text) == ["rangepartitioning"]
