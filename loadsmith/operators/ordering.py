@@ -50,8 +50,3 @@ def with_position(df: DataFrame, order: list[str], name: str = "pos", partitions
     joined = marked.join(F.broadcast(offsets), F.shiftright(F.col(_MID), 33) == F.col(_PART), "inner")
     pos = (F.col(_OFF) + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))).cast("long")
     return joined.withColumn(name, pos).drop(_MID, _PART, _OFF).sortWithinPartitions(*keys)
-
-
-def sorted_rows(df: DataFrame, order: list[str]) -> DataFrame:
-    """``df`` in the given total order (a range exchange and a sort)."""
-    return df.orderBy(*sort_keys(order))

@@ -20,9 +20,6 @@ from loadsmith.plans.cleaning import changed_report, first_rows
 from loadsmith.sources.tables import read_cleaned, table_path
 from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 
-REPORT_ORDER = ["CountryCode", "area_code", "DateUTC", "Original_Index"]
-
-
 def audit_repair(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.AUDIT_THRESHOLD) -> DataFrame:
     """``repair_columns`` at the audit threshold."""
     return repair_columns_at_scale(df, spec, threshold)
