@@ -67,7 +67,8 @@ def clean_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_clean(readings, new_run_folder(spark, "clean_then_audit"))
     written = read_with_row_index(spark, run.path, run.table.schema, fmt="csv", sep=",", name="Original_Index")
     spec = DEFAULT_SPEC.with_tiebreak("Original_Index")
-    repaired = repair_columns_at_scale(written, spec, R.AUDIT_THRESHOLD)
+    # The written rows have the series of the input, so its plan choice holds.
+    repaired = repair_columns_at_scale(written, spec, R.AUDIT_THRESHOLD, strategy=run.strategy)
     report = repaired.where(F.col(R.CHANGED)).select(
         "Original_Index",
         "line_no",

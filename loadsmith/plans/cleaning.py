@@ -55,6 +55,7 @@ class CleanRun:
     path: str
     flagged_rows: int
     changed_rows: int
+    strategy: str = "series"
 
 
 def write_order(spec: SeriesSpec) -> list[str]:
@@ -79,24 +80,26 @@ def run_clean(
     years by folder.  Series too long for one task are repaired per time
     block and range-partitioned by series and time afterwards.
     """
-    final, obs = clean_for_writing(df, spec, threshold)
+    how = choose(df, spec)
+    final, obs = clean_for_writing(df, spec, threshold, how)
     write_csv(final, out_path, sep=",", mode=mode, partition_by=["year"])
     counts = obs.get
     log.info("cleaning flagged %s rows and changed %s rows", counts["flagged_rows"], counts["changed_rows"])
     table = read_csv_back(df.sparkSession, out_path, final.schema)
-    return CleanRun(table, out_path, int(counts["flagged_rows"]), int(counts["changed_rows"]))
+    return CleanRun(table, out_path, int(counts["flagged_rows"]), int(counts["changed_rows"]), how)
 
 
 def clean_for_writing(
-    df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.CLEAN_THRESHOLD
+    df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.CLEAN_THRESHOLD, strategy: str | None = None
 ) -> tuple[DataFrame, Observation]:
     """The cleaned rows as :func:`run_clean` writes them, and the observation
-    that collects their flagged and changed counts during the write."""
+    that collects their flagged and changed counts during the write.
+    ``strategy`` is ``"series"`` or ``"blocked"``; by default it is chosen from the data."""
     spark = df.sparkSession
     cols = df.columns
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     last = [F.col(k).asc_nulls_last() for k in spec.keys]
-    if choose(df, spec) == "blocked":
+    if (strategy or choose(df, spec)) == "blocked":
         repaired = repair_columns_at_scale(df, spec, threshold, strategy="blocked")
         repaired = repaired.repartitionByRange(parts, *last, *spec.order_cols())
     else:
