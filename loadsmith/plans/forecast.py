@@ -62,13 +62,14 @@ def model_table(parsed: DataFrame, spec: SeriesSpec = EXPORT_SPEC, rows: int = 2
     return drop_incomplete(scaled.select(*out_cols, "__scale"), out_cols)
 
 
-def train_forecast(
+def score_forecast(
     table: DataFrame,
     features: tuple[str, ...] = FORECAST_FEATURES,
     one_hot: tuple[str, ...] = ONE_HOT,
     train_fraction: float = 0.8,
 ):
-    """Fit the model on the early period of a :func:`model_table`; return ``(model, metrics)``."""
+    """Fit the model on the early period of a :func:`model_table`; return the
+    model and every row with its ``split`` and ``prediction``."""
     cutoff = time_cutoff(table, train_fraction)
     micros = F.unix_micros(F.col("DateUTC").cast("timestamp"))
     data = table.withColumn("split", F.when(micros < F.lit(cutoff), "train").otherwise("test"))
@@ -86,6 +87,17 @@ def train_forecast(
     )
     model = pipeline.fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn("prediction", F.col("__scaled_prediction") * F.col("__scale"))
+    return model, scored
+
+
+def train_forecast(
+    table: DataFrame,
+    features: tuple[str, ...] = FORECAST_FEATURES,
+    one_hot: tuple[str, ...] = ONE_HOT,
+    train_fraction: float = 0.8,
+):
+    """Fit the model on the early period of a :func:`model_table`; return ``(model, metrics)``."""
+    model, scored = score_forecast(table, features, one_hot, train_fraction)
     means = scored.groupBy("split").agg(F.avg("Value").alias("__mean"))
     scored = scored.join(F.broadcast(means), "split")
     metrics = _metrics(scored, "linear_regression", "prediction").unionByName(
@@ -94,6 +106,33 @@ def train_forecast(
     return model, metrics.select("model", "split", "rows", "rmse", "mae", "r2")
 
 
+def errors_by_series(scored: DataFrame, spec: SeriesSpec = EXPORT_SPEC) -> DataFrame:
+    """Held-out squared and absolute errors per series, for the model and for persistence.
+
+    One aggregation, partial on the map side: a row per series and model.
+    """
+    test = scored.where(F.col("split") == "test")
+    parts = []
+    for model, prediction in (("linear_regression", "prediction"), ("persistence", "Load_Lag_1h")):
+        err = F.col("Value") - F.col(prediction)
+        parts.append(
+            test.groupBy(*spec.keys).agg(
+                F.lit(model).alias("model"),
+                F.count(F.lit(1)).alias("rows"),
+                F.sqrt(F.avg(err * err)).alias("rmse"),
+                F.avg(F.abs(err)).alias("mae"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).select(*spec.keys, "model", "rows", "rmse", "mae")
+
+
+def forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the load forecast per series, beside the persistence forecast,
+    to find the areas the shared model serves badly."""
+    _, scored = score_forecast(model_table(_export_parsed(spark, data_dir)))
+    return errors_by_series(scored)
+
+
 def train_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out and in-sample errors of a load forecast trained on the feature table."""
     _, metrics = train_forecast(model_table(_export_parsed(spark, data_dir)))

@@ -1,7 +1,10 @@
-"""Jobs without reference SQL: the iterative repair and the forecast model."""
+"""Jobs without reference SQL: the iterative repair and the forecast model and its per-series errors."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from loadsmith.operators import repair as R
@@ -41,11 +44,25 @@ def test_until_stable_respects_pass_limit(spark, small_dir):
 
 
 def test_forecast_beats_persistence_on_held_out_hours(spark):
-    import os
-
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     metrics = {(r["model"], r["split"]): r for r in forecast.train_load_forecast(spark, data).collect()}
     model, naive = metrics[("linear_regression", "test")], metrics[("persistence", "test")]
     assert model["rows"] == naive["rows"] > 0
     assert model["rmse"] < naive["rmse"]
     assert model["r2"] > 0.5
+
+
+def test_errors_by_series_add_up_to_the_held_out_metrics(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = forecast.model_table(forecast._export_parsed(spark, data))
+    _, scored = forecast.score_forecast(table)
+    scored = scored.checkpoint(eager=True)
+    per_series = forecast.errors_by_series(scored).collect()
+    _, metrics = forecast.train_forecast(table)
+    overall = {r["model"]: r for r in metrics.collect() if r["split"] == "test"}
+    for model in ("linear_regression", "persistence"):
+        rows = [r for r in per_series if r["model"] == model]
+        n = sum(r["rows"] for r in rows)
+        sse = sum(r["rmse"] ** 2 * r["rows"] for r in rows)
+        assert n == overall[model]["rows"]
+        assert (sse / n) ** 0.5 == pytest.approx(overall[model]["rmse"], rel=1e-9)
