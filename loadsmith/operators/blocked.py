@@ -184,12 +184,16 @@ def add_history_blocked(
     mean_rows: int = 24,
     block_hours: int = DEFAULT_BLOCK_HOURS,
     include_current: bool = True,
+    extra: dict | None = None,
 ) -> DataFrame:
     """Lags and the trailing mean as in ``add_history``, computed per time block.
 
     Each block receives copies of the rows within ``reach`` positions before
     it (the last ``reach`` rows of earlier blocks, sent only to blocks that
-    fewer than ``reach`` rows separate from them).
+    fewer than ``reach`` rows separate from them).  ``extra`` maps further
+    column names to functions of the block window giving a window expression
+    that looks no further back than ``reach`` rows; they are null outside
+    any series.
     """
     from loadsmith.operators.features import lag_name, mean_name
 
@@ -232,5 +236,10 @@ def add_history_blocked(
     for k in lags:
         u = u.withColumn(lag_name(k), W.lag_value(value, wb, k))
     u = u.withColumn(mean_name(mean_rows), W.trailing_mean(value, wb, mean_rows, include_current))
+    extra = extra or {}
+    for name, make in extra.items():
+        u = u.withColumn(name, make(wb))
+        outside = outside.withColumn(name, F.lit(None))
     own = u.where(~F.col(HALO)).drop(HALO, BLOCK)
-    return own.unionByName(outside).select(*cols, *[lag_name(k) for k in lags], mean_name(mean_rows))
+    added = [*[lag_name(k) for k in lags], mean_name(mean_rows), *extra]
+    return own.unionByName(outside).select(*cols, *added)

@@ -21,7 +21,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadsmith.functions.calendar import add_calendar
+from loadsmith.operators.blocked import DEFAULT_BLOCK_HOURS, add_history_blocked
 from loadsmith.operators.features import add_features, drop_incomplete
+from loadsmith.operators.strategy import BLOCK_HOURS_CONF, choose
 from loadsmith.plans.features import FEATURES, _export_parsed
 from loadsmith.spec import EXPORT_SPEC, SeriesSpec
 
@@ -52,12 +55,21 @@ def model_table(parsed: DataFrame, spec: SeriesSpec = EXPORT_SPEC, rows: int = 2
     time, so nothing leaks from the target or the future; 1 when unknown).
 
     The scale is computed before incomplete rows are dropped, on the same
-    series window as the features, so it adds no shuffle.
+    series window as the features, so it adds no shuffle; for series too long
+    for one task it is computed per time block with the features.
     """
     out_cols = [c for c in parsed.columns if c != spec.tiebreak] + FEATURES
-    salted = spec.with_salt(parsed)
-    featured = add_features(salted, spec)
-    scale = F.percentile(F.abs(F.col(spec.value)), 0.5).over(spec.window().rowsBetween(-rows, -1))
+
+    def past_median(w):
+        return F.percentile(F.abs(F.col(spec.value)), 0.5).over(w.rowsBetween(-rows, -1))
+
+    if choose(parsed, spec) == "blocked":
+        dated = add_calendar(parsed, spec.time)
+        hours = int(parsed.sparkSession.conf.get(BLOCK_HOURS_CONF, str(DEFAULT_BLOCK_HOURS)))
+        featured = add_history_blocked(dated, spec, block_hours=hours, extra={"__past": past_median})
+    else:
+        featured = add_features(spec.with_salt(parsed), spec).withColumn("__past", past_median(spec.window()))
+    scale = F.col("__past")
     scaled = featured.withColumn("__scale", F.coalesce(F.when(scale > 0, scale), F.lit(1.0)))
     return drop_incomplete(scaled.select(*out_cols, "__scale"), out_cols)
 

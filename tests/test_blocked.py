@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadsmith.operators import strategy
-from loadsmith.plans import audit, chains, cleaning, features, iterate
+from loadsmith.plans import audit, chains, cleaning, features, forecast, iterate
 from loadsmith.sources.tables import read_readings, table_path
 from tests.compare import assert_same_rows
 
@@ -63,3 +63,13 @@ def test_blocked_until_stable_equals_per_series(spark, odd_dir, blocked):
     spark.conf.set(strategy.STRATEGY_CONF, "series")
     want = {r["line_no"]: (r["Value"], r["passes"]) for r in iterate.clean_until_stable(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_blocked_forecast_table_equals_per_series(spark, small_dir, blocked):
+    spark.conf.set(strategy.BLOCK_HOURS_CONF, "5")
+    parsed = forecast._export_parsed(spark, small_dir)
+    cols = ["CountryCode", "area_code", "DateUTC", "Value", "Load_Lag_24h", "__scale"]
+    got = sorted(tuple(r) for r in forecast.model_table(parsed).select(*cols).collect())
+    spark.conf.set(strategy.STRATEGY_CONF, "series")
+    want = sorted(tuple(r) for r in forecast.model_table(parsed).select(*cols).collect())
+    assert got == want and len(got) > 0
