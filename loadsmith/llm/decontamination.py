@@ -194,6 +194,12 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, item_id long, score double")
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item."""
+    found = contaminated_documents(docs, benchmark).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of ``documents`` that hold items of ``benchmark``."""
     return contaminated_documents(spark.read.parquet(table_path(data_dir, "documents")), spark.read.parquet(table_path(data_dir, "benchmark")))

@@ -254,6 +254,20 @@ def jaccard_components(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFram
     )
 
 
+def without_near_copies(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
+    """``docs`` with one row of each component: the one with the smallest ``doc_id``."""
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "near-copies")
+    jaccard_components(docs, rule).select("doc_id", "component_id").write.parquet(f"{folder}/components")
+    found = spark.read.schema("doc_id long, component_id long").parquet(f"{folder}/components")
+    kept = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of the ``documents`` table that share 90% of their three-word shingles."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

@@ -96,7 +96,8 @@ def fit_weights(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndar
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
-    """``doc_id`` and the ``score`` from 0 to 1 of each whole text; null texts count as empty."""
+    """``docs`` with the ``score`` from 0 to 1 of each whole text; null texts count as empty."""
+    docs = docs.drop("score")
     used = np.flatnonzero(weights)
     values, flags = weights[used], weights != 0
 
@@ -107,25 +108,35 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, intercept: float) -> Da
                 found = [used[:0], *(b[flags[b]] for b in ngram_buckets(text))]
                 sums.append(intercept + values[np.searchsorted(used, np.unique(np.concatenate(found)))].sum())
             score = 1 / (1 + np.exp(-np.clip(np.array(sums, float), -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Score every document by a classifier trained on the labelled ones.
+def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Fit on the labelled rows of ``docs`` that are not held out.
 
-    ``labels`` holds ``doc_id`` and ``toxic``; rows with a null in either are ignored, and
-    repeated ids count once, as toxic if any says so.  Texts to learn from come from
-    ``source``, by default ``docs``.  Result: ``doc_id``, ``held_out`` (its label was
-    never used), ``score`` and ``predicted`` (1 from a score of 0.5).
+    Label rows with a null are ignored; repeated ids count once, as toxic if any says so.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     training = labels.where(~held_out("doc_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs if source is None else source.select("doc_id", "text")
-    weights, intercept = fit_weights(texts.join(F.broadcast(training), "doc_id"))
-    scored = score_toxicity(docs, weights, intercept)
+    return fit_weights(docs.select("doc_id", "text").join(F.broadcast(training), "doc_id"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more."""
+    return score_toxicity(docs, *fit_on_labels(docs, labels)).where("score < 0.5").select(*docs.columns)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every document by a classifier trained on the labelled ones.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other
+    columns are ignored.  Result: ``doc_id``, ``held_out`` (its label was never used),
+    ``score`` and ``predicted`` (1 from a score of 0.5).
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = score_toxicity(docs, *fit_on_labels(docs, labels))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
