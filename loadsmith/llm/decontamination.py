@@ -99,7 +99,7 @@ def _hits(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep the rarer half of each passage's n-grams, by documents of the corpus that hold them."""
+    """Keep the rarer half of those n-grams of each passage that the corpus has, by documents that hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, total = _document_words(items), np.zeros(len(items.seeds), np.int64)
@@ -115,11 +115,11 @@ def rare_seeds(docs: DataFrame, items: Items) -> Items:
     middle: dict[int, float] = {}
     own: dict[int, list[int]] = {}
     for seed, places in enumerate(items.places):
-        for p, _ in places:
+        for p, _ in places if counts[seed] else ():
             own.setdefault(p, []).append(counts[seed])
     for p, values in own.items():
         middle[p] = float(np.median(values))
-    kept = [[(p, at) for p, at in places if counts[seed] <= middle[p]] for seed, places in enumerate(items.places)]
+    kept = [[(p, at) for p, at in places if 0 < counts[seed] <= middle[p]] for seed, places in enumerate(items.places)]
     some = [i for i, places in enumerate(kept) if places]
     return Items(items.vocabulary, items.item_ids, items.passages, items.seeds[some], [kept[i] for i in some])
 
