@@ -1,12 +1,12 @@
 """Command-line runner for the three production jobs.
 
     spark-submit -m loadsmith clean    --input raw.csv      --output cleaned/  [--format csv|parquet]
-    spark-submit -m loadsmith audit    --input cleaned/     [--format csv|parquet] [--limit 100]
+    spark-submit -m loadsmith audit    --input cleaned/     [--format csv|parquet] [--limit 100] [--output report/]
     spark-submit -m loadsmith features --input export.csv   --output features/ [--format csv|parquet]
 
 ``clean`` writes comma CSV in year, series and time order and prints the
 flagged and changed counts; ``audit`` prints the counts and the first changed
-rows (``--limit 0`` for all); ``features`` writes the complete-row feature
+rows, or writes all of them as comma CSV with ``--limit 0``; ``features`` writes the complete-row feature
 table as semicolon CSV in time order.  Inputs use the column names of the
 hourly load extracts (``DateUTC``, ``CountryCode``, ``area_code``, ``Value``).
 """
@@ -22,7 +22,9 @@ from loadsmith.plans.audit import audit_report
 from loadsmith.plans.cleaning import run_clean
 from loadsmith.plans.features import parse_export, run_build_features
 from loadsmith.sources.row_index import read_with_row_index
-from loadsmith.sources.tables import EXPORT_SCHEMA, read_cleaned, read_readings
+from loadsmith.sources.headed_csv import read_headed_csv
+from loadsmith.sources.sinks import write_csv
+from loadsmith.sources.tables import CLEANED_SCHEMA, EXPORT_SCHEMA, READINGS_SCHEMA, read_cleaned, read_readings, type_readings
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,17 +41,32 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "clean":
         if not args.output:
             parser.error("clean needs --output")
-        run = run_clean(read_readings(spark, args.input, args.format), args.output, mode=mode)
+        if args.format == "csv":
+            raw = type_readings(read_headed_csv(spark, args.input, READINGS_SCHEMA, position="line_no"), any_iso=True)
+        else:
+            raw = read_readings(spark, args.input)
+        run = run_clean(raw, args.output, mode=mode)
         print(f"flagged rows: {run.flagged_rows}, changed rows: {run.changed_rows}")
     elif args.job == "audit":
-        cleaned = read_cleaned(spark, args.input, args.format)
+        if args.format == "csv":
+            cleaned = type_readings(read_headed_csv(spark, args.input, CLEANED_SCHEMA, position="line_no"), any_iso=True)
+        else:
+            cleaned = read_cleaned(spark, args.input)
         report, obs = audit_report(cleaned, limit=args.limit or None)
-        report.show(args.limit or 1_000_000, truncate=False)
+        if args.limit:
+            report.show(args.limit, truncate=False)
+        elif args.output:
+            write_csv(report, args.output, mode=mode)
+        else:
+            parser.error("audit --limit 0 writes the whole report and needs --output")
         print(f"flagged rows: {obs.get['flagged_rows']}, changed rows: {obs.get['changed_rows']}")
     else:
         if not args.output:
             parser.error("features needs --output")
-        indexed = read_with_row_index(spark, args.input, EXPORT_SCHEMA, fmt=args.format, sep=";")
+        if args.format == "csv":
+            indexed = read_headed_csv(spark, args.input, EXPORT_SCHEMA, sep=";", position="row_index")
+        else:
+            indexed = read_with_row_index(spark, args.input, EXPORT_SCHEMA)
         run_build_features(parse_export(indexed), args.output, mode=mode)
     return 0
 

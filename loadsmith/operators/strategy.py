@@ -1,11 +1,10 @@
 """Choose between per-series and per-block execution of the series windows.
 
 Per-series windows need one shuffle and are the fastest plan while every
-series fits comfortably in one task.  When the longest series is larger than
-one task's fair share of all rows (total rows over the default parallelism)
-and than 1,000,000 rows, the windows run per time block instead
-(:mod:`loadsmith.operators.blocked`).  ``spark.loadsmith.maxSeriesRows`` sets
-a fixed row limit instead, and ``spark.loadsmith.seriesStrategy`` forces
+series fits comfortably in one task.  When the longest series has more than
+1,000,000 rows, the windows run per time block instead
+(:mod:`loadsmith.operators.blocked`), so no task grows with a series.
+``spark.loadsmith.maxSeriesRows`` sets another limit, and ``spark.loadsmith.seriesStrategy`` forces
 ``series`` or ``blocked``.  The check is a single aggregation over the key
 columns, partial on the map side, of which two numbers reach the driver.
 """
@@ -23,7 +22,7 @@ from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 MAX_SERIES_ROWS_CONF = "spark.loadsmith.maxSeriesRows"
 BLOCK_HOURS_CONF = "spark.loadsmith.blockHours"
 STRATEGY_CONF = "spark.loadsmith.seriesStrategy"
-MIN_BLOCKED_SERIES_ROWS = 1_000_000
+MAX_SERIES_ROWS = 1_000_000
 
 
 def series_sizes(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> tuple[int, int]:
@@ -48,13 +47,8 @@ def choose(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> str:
     strategy = conf.get(STRATEGY_CONF, "auto")
     if strategy in ("series", "blocked"):
         return strategy
-    longest, total = series_sizes(df, spec)
-    fixed = conf.get(MAX_SERIES_ROWS_CONF, None)
-    if fixed:
-        limit = int(fixed)
-    else:
-        share = total // max(1, df.sparkSession.sparkContext.defaultParallelism)
-        limit = max(MIN_BLOCKED_SERIES_ROWS, share)
+    longest, _ = series_sizes(df, spec)
+    limit = int(conf.get(MAX_SERIES_ROWS_CONF, str(MAX_SERIES_ROWS)))
     return "blocked" if longest > limit else "series"
 
 

@@ -10,6 +10,8 @@ between missing and any real value counts, including a real ``-9999``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from loadsmith.plans.cleaning import changed_report, first_rows
 from loadsmith.sources.tables import read_cleaned, table_path
 from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 
+log = logging.getLogger(__name__)
+
+
 def audit_repair(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.AUDIT_THRESHOLD) -> DataFrame:
     """``repair_columns`` at the audit threshold."""
     return repair_columns_at_scale(df, spec, threshold)
@@ -57,9 +62,12 @@ def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 100 rows of the cleaned extract that the 0.95 repair changes."""
-    report, _ = audit_report(_cleaned(spark, data_dir))
-    return report
+    """The first 100 rows of the cleaned extract that the 0.95 repair changes; logs the counts of all."""
+    report, obs = audit_report(_cleaned(spark, data_dir))
+    rows = report.collect()  # 100 at most; the counts are known once the report has run
+    counts = obs.get
+    log.info("the audit flagged %s rows and would change %s rows", counts["flagged_rows"], counts["changed_rows"])
+    return spark.createDataFrame(rows, report.schema)
 
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:

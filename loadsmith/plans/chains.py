@@ -84,7 +84,7 @@ def clean_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV text lines parsed, repaired per series, written as comma CSV, read back."""
     rows = parse_raw_lines(read_csv_lines(spark, table_path(data_dir, "load_csv_lines")))
-    return run_clean(rows, new_run_folder(spark, "clean_csv_extract")).table
+    return run_clean(rows, new_run_folder(spark, "clean_csv_extract"), mode="overwrite").table
 
 
 def clean_csv_to_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.functions.calendar import add_year
-from loadsmith.functions.parsing import parse_ts_auto
+from loadsmith.functions.parsing import parse_iso_ts
 from loadsmith.operators import repair as R
 from loadsmith.operators.fill import fill
 from loadsmith.operators.ordering import sort_keys
@@ -27,7 +27,7 @@ from loadsmith.operators.strategy import choose, repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
 from loadsmith.sources.sinks import read_csv_back, write_csv
-from loadsmith.sources.tables import READINGS_SCHEMA, read_readings, read_table, table_path
+from loadsmith.sources.tables import HISTORY_SCHEMA, READINGS_SCHEMA, read_readings, read_table, table_path, type_readings
 from loadsmith.spec import DEFAULT_SPEC, SALT, SeriesSpec
 
 log = logging.getLogger(__name__)
@@ -107,12 +107,12 @@ def clean_for_writing(
         repaired = R.repair_columns(ranged, spec, threshold)
     dated = add_year(repaired, spec.time)
     out_cols = [*cols, "year"] if "year" not in cols else cols
-    ordered = dated.sortWithinPartitions(*sort_keys(write_order(spec)))
     obs = Observation("clean_counts")
-    observed = ordered.observe(
+    observed = dated.observe(
         obs, F.count_if(F.col(R.FLAG)).alias("flagged_rows"), F.count_if(F.col(R.CHANGED)).alias("changed_rows")
     )
-    return observed.select(*out_cols), obs
+    # The sort comes last: the writer keeps an order that it can see and sorts anew otherwise.
+    return observed.select(*out_cols).sortWithinPartitions(*sort_keys(write_order(spec))), obs
 
 
 def changed_report(repaired: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, index_col: str | None = None) -> DataFrame:
@@ -151,15 +151,21 @@ def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_ts_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """ISO ``DateUTC`` text read as zone-less timestamps with no given format."""
     raw = read_table(spark, table_path(data_dir, "load_readings"), READINGS_SCHEMA)
-    return raw.select("line_no", parse_ts_auto(F.col("DateUTC")).alias("DateUTC"))
+    return raw.select("line_no", parse_iso_ts(F.col("DateUTC")).alias("DateUTC"))
 
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job: repair, write comma CSV in export order, read back."""
-    run = run_clean(_readings(spark, data_dir), new_run_folder(spark, "clean_series"))
+    run = run_clean(_readings(spark, data_dir), new_run_folder(spark, "clean_series"), mode="overwrite")
     return run.table
 
 
+def long_series_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job on decades of readings in a few very long series."""
+    history = type_readings(read_table(spark, table_path(data_dir, "load_history"), HISTORY_SCHEMA))
+    return run_clean(history, new_run_folder(spark, "long_series_clean"), mode="overwrite").table
+
+
 def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows flagged against the median and rows whose value changed."""
     return R.summary_counts(_repaired(spark, data_dir))

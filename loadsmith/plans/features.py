@@ -72,7 +72,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job over the text export, written as semicolon CSV and read back."""
-    return run_build_features(_export_parsed(spark, data_dir), new_run_folder(spark, "build_features"))
+    return run_build_features(_export_parsed(spark, data_dir), new_run_folder(spark, "build_features"), mode="overwrite")
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ RAW_FIELDS = ("DateUTC", "CountryCode", "area_code", "Value", "measure_item", "c
 
 # One field and its closing comma: a quoted field (doubled quotes inside) or
 # plain text up to the next comma.  Matched left to right in linear time.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# The possessive repeat keeps long quoted fields from exhausting the stack.
+_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
 
 
 def _unquote(field):

@@ -12,9 +12,8 @@ row order, so the position is computed explicitly:
 
 Files are taken in folder order, then by part number, and a
 running total of their row counts turns file-local indexes into one global,
-consecutive index.  The per-file (or per-split) table is small; it is
-broadcast only when the listed file count proves it small, and joined with a
-shuffle otherwise.
+consecutive index.  The per-file (or per-split) table is usually small; Spark
+broadcasts it when its measured size allows and joins with a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ from pyspark.sql import types as T
 
 from loadsmith.sources.tables import read_written_csv, restore_empty_text
 
-BROADCAST_MAX_SPLITS = 100_000
-
 _FILE = "__file"
 _ORDER = "__file_order"
 _BLOCK = "__block"
@@ -42,20 +39,30 @@ def _file_order(path_col):
     return F.struct(folder.alias("folder"), number.alias("part"), path_col.alias("path"))
 
 
-def _attach_offsets(df: DataFrame, split_cols: list[str], local: str, name: str, n_files: int) -> DataFrame:
+def _attach_offsets(df: DataFrame, split_cols: list[str], local: str, name: str) -> DataFrame:
     """``name = offset of the split + local index``; offsets from a running count."""
     stats = df.groupBy(*split_cols).agg(F.count(F.lit(1)).alias("__n"), F.min(local).alias("__min"))
     running = Window.orderBy(*split_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("__off", F.coalesce(F.sum("__n").over(running), F.lit(0)))
     offsets = offsets.select(*split_cols, "__off", "__min")
-    if n_files <= BROADCAST_MAX_SPLITS:
-        offsets = F.broadcast(offsets)
     joined = df.join(offsets, on=split_cols, how="inner")
     return joined.withColumn(name, (F.col("__off") + F.col(local) - F.col("__min")).cast("long")).drop(
         "__off", "__min"
     )
 
 
+def with_text_position(scan: DataFrame, name: str) -> DataFrame:
+    """Add the global 0-based row position to a scan of text files, taken directly on the scan."""
+    df = scan.select(
+        "*",
+        F.col("_metadata.file_path").alias(_FILE),
+        F.col("_metadata.file_block_start").alias(_BLOCK),
+        F.monotonically_increasing_id().alias(_MID),
+    )
+    df = df.withColumn(_ORDER, _file_order(F.col(_FILE))).drop(_FILE)
+    return _attach_offsets(df, [_ORDER, _BLOCK], _MID, name).drop(_ORDER, _BLOCK, _MID)
+
+
 def read_with_row_index(
     spark: SparkSession,
     path: str,
@@ -68,22 +75,11 @@ def read_with_row_index(
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         raw = reader.parquet(path)
-        n_files = len(raw.inputFiles())
         df = raw.select("*", F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_LOCAL))
         df = df.withColumn(_ORDER, _file_order(F.col(_FILE))).drop(_FILE)
-        out = _attach_offsets(df, [_ORDER], _LOCAL, name, n_files)
+        out = _attach_offsets(df, [_ORDER], _LOCAL, name)
         return out.drop(_ORDER, _LOCAL).select(name, *schema.fieldNames())
     if fmt == "csv":
-        raw = read_written_csv(spark, path, schema, sep)
-        n_files = len(raw.inputFiles())
-        df = raw.select(
-            "*",
-            F.col("_metadata.file_path").alias(_FILE),
-            F.col("_metadata.file_block_start").alias(_BLOCK),
-            F.monotonically_increasing_id().alias(_MID),
-        )
-        df = df.withColumn(_ORDER, _file_order(F.col(_FILE))).drop(_FILE)
-        out = _attach_offsets(df, [_ORDER, _BLOCK], _MID, name, n_files * 64)
-        out = out.drop(_ORDER, _BLOCK, _MID).select(name, *schema.fieldNames())
-        return restore_empty_text(out, schema)
+        out = with_text_position(read_written_csv(spark, path, schema, sep), name)
+        return restore_empty_text(out.select(name, *schema.fieldNames()), schema)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -34,6 +34,8 @@ READINGS_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_SCHEMA = T.StructType(READINGS_SCHEMA.fields[:5])
+
 CLEANED_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("year", T.IntegerType())])
 
 EXPORT_SCHEMA = T.StructType(
@@ -74,6 +76,7 @@ def csv_read_options(sep: str = ",") -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "multiLine": "true",
+        "enforceSchema": "false",
         "mode": "FAILFAST",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
         "ignoreLeadingWhiteSpace": "false",

@@ -7,8 +7,8 @@ counts rows, not hours.
 
 Rows with a null key belong to no series.  Spark would otherwise put all of
 them into one window partition (a single hot task at scale), so the window's
-partition key carries a salt that is null for real series and the tie-break
-value for key-less rows.  Each key-less row then sits alone in its own window
+partition key carries a salt that is null for real series and the time and
+tie-break for key-less rows.  Each key-less row then sits alone in its own window
 partition and the hash exchange spreads them evenly; their window results are
 masked to null by :meth:`SeriesSpec.in_series`.
 """
@@ -44,8 +44,9 @@ class SeriesSpec:
         return cond
 
     def salt(self) -> Column:
-        """Partition salt: null inside series, the tie-break value outside."""
-        return F.when(~self.in_series(), F.col(self.tiebreak))
+        """Partition salt: null inside series; outside, a value that sorts by time (nulls last) and tie-break."""
+        time = F.col(self.time)
+        return F.when(~self.in_series(), F.struct(time.isNull(), time, F.col(self.tiebreak)))
 
     def partition_cols(self) -> list[Column]:
         return [F.col(k) for k in self.keys] + [F.col(SALT)]

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from loadsmith.sources.csv_lines import split_csv_fields
 from loadsmith.functions.parsing import parse_dayfirst_ts, parse_iso_ts, parse_multidot_number, parse_ts_auto
 from loadsmith.sources.csv_lines import parse_raw_lines
 
@@ -67,7 +68,7 @@ def test_iso_rejects(spark, text):
         _one(spark, parse_iso_ts, text)
 
 
-def test_iso_auto_accepts_t_separator(spark):
+def test_written_timestamps_are_read_back_with_any_iso_separator(spark):
     assert _one(spark, parse_ts_auto, "2019-01-01T05:00:00") == dt.datetime(2019, 1, 1, 5)
 
 
@@ -102,3 +103,10 @@ def test_csv_lines(spark):
 def test_csv_lines_reject(spark, bad):
     with pytest.raises(Exception):
         parse_raw_lines(_lines(spark, [HEADER, bad])).collect()
+
+
+def test_long_quoted_field(spark):
+    # Made up for the test: a field far longer than any real one.
+    field = 'a""' * 50_000
+    row = split_csv_fields(_lines(spark, [f'2019-01-01 00:00:00,DE,"{field}",1,x,1'])).first()
+    assert row["area_code"] == field.replace('""', '"')
