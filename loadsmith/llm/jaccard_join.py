@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsmith.llm.components import connected_components
-from loadsmith.llm.words import hashed_words, mix, ngram_hashes, word_hashes
+from loadsmith.llm.words import mix, ngram_hashes, word_hashes
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import table_path
 
@@ -62,9 +62,9 @@ class JoinRule:
         return size
 
 
-def shingle_set(text: str | None, codes, n: int) -> np.ndarray:
+def shingle_set(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct hashes of the ``n``-word shingles; a shorter text is one shingle."""
-    words = word_hashes(text, codes)
+    words = word_hashes(text)
     if 0 < len(words) < n:
         return ngram_hashes(words, len(words)) + np.uint64(len(words))
     return np.unique(ngram_hashes(words, n))
@@ -127,11 +127,11 @@ def candidate_keys(shingles: np.ndarray, rule: JoinRule) -> np.ndarray:
 
 def _signatures(rule: JoinRule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, seen = hashed_words(), set()
+        seen = set()
         for batch in batches:
             sizes, sets, keys = [], [], []
             for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, codes, rule.shingle_words)
+                shingles = shingle_set(text, rule.shingle_words)
                 code = set_code(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 sets.append(code)
@@ -193,7 +193,7 @@ def _compare(rule: JoinRule):
         return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(links)], ["a", "b", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, cell, rows, seen = hashed_words(), None, [], set()
+        cell, rows, seen = None, [], set()
         for batch in batches:
             for loose, low, high, chunk, set_id, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if (loose, low, high) != cell:
@@ -202,7 +202,7 @@ def _compare(rule: JoinRule):
                     cell, rows, seen = (loose, low, high), [], set()
                 if set_id not in seen:
                     seen.add(set_id)
-                    rows.append((set_id, copies, chunk, shingle_set(text, codes, rule.shingle_words)))
+                    rows.append((set_id, copies, chunk, shingle_set(text, rule.shingle_words)))
         if len(rows) > 1:
             yield finish(cell, rows)
 

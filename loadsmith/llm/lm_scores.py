@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsmith.llm.words import hashed_words, word_hashes
+from loadsmith.llm.words import word_hashes
 from loadsmith.sources.tables import table_path
 
 #: Share of all words that a word needs to enter the vocabulary: at most 50,000 words do.
@@ -38,10 +38,10 @@ def _count(docs: DataFrame, encode) -> DataFrame:
     """Occurrences of each code over all documents and over the target ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, codes, target, held = hashed_words(), [], [], 0
+        codes, target, held = [], [], 0
         for batch in batches:
             for text, good in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist()):
-                codes.append(encode(word_hashes(text, words)))
+                codes.append(encode(word_hashes(text)))
                 target.append(np.full(len(codes[-1]), good, np.int8))
                 held += len(codes[-1])
                 if held >= COUNTED_AT_ONCE:
@@ -129,9 +129,8 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
         models = fit_models(docs.join(ids, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = hashed_words()
         for batch in batches:
-            words = [word_hashes(t, codes) for t in batch.column("text").to_pylist()]
+            words = [word_hashes(t) for t in batch.column("text").to_pylist()]
             scores = [models.difference(w) if models else 0.0 for w in words]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(w) for w in words], pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "n_words", "score"]

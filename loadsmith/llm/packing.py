@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,29 +30,56 @@ from loadsmith.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+PUNCTUATION = ".,!?;:\"%$&*#()"
 GROUP_PIECES = 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
+@lru_cache(maxsize=1)
+def token_ids(tokenizer_path: str) -> WordCodes:
+    """Token ids of words, kept as long as the Python worker lives.
+
+    A word is a run without spaces.  Punctuation behind letters is looked up on its own, as
+    the tokenizer never joins the two, and plain words go straight to its merge step.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    merge, pieces, clean = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+
+    def ids(word: str) -> bytes:
+        letters = word.rstrip(PUNCTUATION)
+        if letters != word and letters.isalpha():
+            return words[letters] + words[word[len(letters) :]]
+        if "<|" in word:  # perhaps a special token
+            return array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        parts = [word] if word.isascii() and word.isalpha() and word.islower() else [p for p, _ in pieces(clean(word))]
+        return array("i", [t.id for p in parts for t in merge(p)]).tobytes()
+
+    words = WordCodes(ids, limit=1_500_000)
+    return words
+
+
+def _lower(text: str) -> str:
+    """Lower case, as the tokenizer makes it; Python alone treats a final capital sigma differently."""
+    return text if "\u03a3" in text else text.lower()
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Token ids of every document with ``end_id`` behind them, cut where longer than ``capacity``.
 
-    A null text counts as empty and gives the end id alone.  The tokenizer never joins
-    characters across white space, so ids are kept per word and looked up again.
+    A null text counts as empty and gives the end id alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        ids_of = WordCodes(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.int32).tobytes())
+        ids_of = token_ids(tokenizer_path)
         end = np.array([end_id], np.int32).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows, ids = [], []
                 part = batch.slice(at, 500)
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = np.frombuffer(ids_of.join((text or "").replace("\n", " ").split(" ")) + end, np.int32)
+                    tokens = np.frombuffer(ids_of.join(_lower(text or "").replace("\n", " ").split(" ")) + end, np.int32)
                     for piece, start in enumerate(range(0, len(tokens), capacity)):
                         ids.append(tokens[start : start + capacity])
                         rows.append((doc_id, piece, start, len(ids[-1])))

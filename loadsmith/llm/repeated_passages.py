@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadsmith.llm.words import hashed_words, ngram_hashes, word_hashes
+from loadsmith.llm.words import ngram_hashes, word_hashes
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import table_path
 
@@ -48,10 +48,9 @@ def minimisers(grams: np.ndarray, window: int = WINDOW) -> np.ndarray:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each kept suffix: its n-gram hash and next words, and the words to its left, as 16-bit codes."""
-    codes = hashed_words()
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            words = word_hashes(text, codes)
+            words = word_hashes(text)
             if len(words) < LEAST_WORDS:
                 continue
             grams = ngram_hashes(words, SEED_WORDS)

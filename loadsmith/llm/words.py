@@ -7,9 +7,9 @@ sets and windows are NumPy operations on integer arrays instead of strings.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
-import xxhash
 
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -37,17 +37,43 @@ class WordCodes(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-def hashed_words() -> WordCodes:
-    return WordCodes(lambda word: xxhash.xxh64_digest(word))
+#: A random number for each byte; 0 for ASCII white space, and the same for both cases of A-Z.
+BYTE_CODES = np.random.default_rng(2024).integers(1, 2**63, 256, np.uint64)
+BYTE_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
+BYTE_CODES[[0x20, *range(0x09, 0x0E)]] = 0
+BASE = 0x9E3779B97F4A7C15
+CHUNK_BYTES = 1 << 20
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse, modulo 2**64."""
+    return tuple(
+        np.multiply.accumulate(np.r_[np.uint64(1), np.full(count - 1, base, np.uint64)]) for base in (BASE, pow(BASE, -1, 2**64))
+    )
 
 
-def word_hashes(text: str | None, codes: WordCodes) -> np.ndarray:
-    return np.frombuffer(codes.join(plain_words(text)), dtype=np.uint64)
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash for each word between ASCII white space, with A-Z in lower case.
+
+    All words are hashed at once: a word's sum of byte codes times rising powers,
+    divided by the power at its start, does not depend on where the word stands.
+    """
+    codes = BYTE_CODES[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    found = []
+    while len(codes):
+        end = len(codes)
+        if end > CHUNK_BYTES:
+            spaces = np.flatnonzero(codes[:CHUNK_BYTES] == 0)
+            after = spaces if len(spaces) else CHUNK_BYTES + np.flatnonzero(codes[CHUNK_BYTES:] == 0)[:1]
+            end = int(after[-1]) + 1 if len(after) else end
+        part, codes = codes[:end], codes[end:]
+        inside = part != 0
+        starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+        if len(starts):
+            up, down = _powers(max(CHUNK_BYTES, 1 << (end - 1).bit_length()))
+            found.append(mix(np.add.reduceat(part * up[:end], starts) * down[starts]))
+    return np.concatenate(found) if found else codes
 
 
 def mix(x: np.ndarray) -> np.ndarray:
