@@ -11,7 +11,6 @@ filled sequences is packed again together with the leftovers of other groups.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,7 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PUNCTUATION = ".,!?;:\"%$&*#()"
 GROUP_PIECES = 20_000
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 @lru_cache(maxsize=1)
@@ -56,7 +55,7 @@ def token_ids(tokenizer_path: str) -> WordCodes:
         parts = [word] if word.isascii() and word.isalpha() and word.islower() else [p for p, _ in pieces(clean(word))]
         return array("i", [t.id for p in parts for t in merge(p)]).tobytes()
 
-    words = WordCodes(ids, limit=1_500_000)
+    words = WordCodes(ids, limit=700_000)
     return words
 
 
@@ -68,25 +67,24 @@ def _lower(text: str) -> str:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Token ids of every document with ``end_id`` behind them, cut where longer than ``capacity``.
 
-    A null text counts as empty and gives the end id alone.
+    Ids are little-endian 32-bit integers.  A null text counts as empty and gives the end id alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = token_ids(tokenizer_path)
-        end = np.array([end_id], np.int32).tobytes()
+        end = array("i", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows, ids = [], []
                 part = batch.slice(at, 500)
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = np.frombuffer(ids_of.join(_lower(text or "").replace("\n", " ").split(" ")) + end, np.int32)
-                    for piece, start in enumerate(range(0, len(tokens), capacity)):
-                        ids.append(tokens[start : start + capacity])
-                        rows.append((doc_id, piece, start, len(ids[-1])))
+                    tokens = ids_of.join(_lower(text or "").replace("\n", " ").split(" ")) + end
+                    for piece, start in enumerate(range(0, len(tokens) // 4, capacity)):
+                        ids.append(tokens[4 * start : 4 * (start + capacity)])
+                        rows.append((doc_id, piece, start, len(ids[-1]) // 4))
                 doc, piece, start, length = zip(*rows)
-                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(length)].astype(np.int32), np.concatenate(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), lists],
+                    [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
@@ -212,13 +210,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace the ids of each piece by the CRC-32 of their little-endian 32-bit form."""
-
-    @F.pandas_udf("long")
-    def crc(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
-
-    return pieces.withColumn("ids_crc32", crc("ids")).drop("ids")
+    """Replace the ids of each piece by their CRC-32."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
