@@ -7,8 +7,9 @@ than a partner may differ in, and posts each block to an inverted list, so two
 linked sets meet in a block that is the same in both.  The size at which a set
 turns heavy is where enumerating starts to cost more than posting.
 
-Sets that meet are only candidates.  They are gathered into loose components,
-and within each the overlaps are counted exactly by scanning the inverted lists
+Sets that meet are only candidates.  Histograms of their hashes bound from below how
+much two of them differ, which rules most chance meetings out.  The others are
+gathered into loose components, and within each the overlaps are counted exactly by scanning the inverted lists
 of single shingles.  Exact copies are one set throughout.
 """
 
@@ -31,6 +32,8 @@ from loadsmith.sources.tables import table_path
 LIGHT, HEAVY = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Shingles of the sets that one task compares on either side.
 CHUNK_SHINGLES = 500_000
+BUCKETS = 64
+SIGNATURES = "doc_id long, n_shingles long, set_id long, keys array<long>, histogram binary"
 
 
 @dataclass(frozen=True)
@@ -125,11 +128,69 @@ def candidate_keys(shingles: np.ndarray, rule: JoinRule) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def histogram(shingles: np.ndarray) -> bytes:
+    """Members per hash bucket, 255 at most: two sets differ by at least as much as their histograms."""
+    return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
+def _possible(rule: JoinRule):
+    """Over rows sorted by key: a link from each set to one of those with the key that it can be near to."""
+
+    def near(counts: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        differ = np.abs(counts - others).sum(axis=-1, dtype=np.int64)
+        return (100 + rule.percent) * differ <= (100 - rule.percent) * (sizes + other_sizes)
+
+    def links(sets: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+        left = np.arange(len(sets))
+        while len(left) > 1:
+            root, todo, left = left[0], [left[0]], left[1:]
+            while todo and len(left):
+                i = todo.pop()
+                found = near(counts[i], sizes[i], counts[left], sizes[left])
+                yield from ((int(sets[j]), int(sets[root])) for j in left[found])
+                todo.extend(left[found])
+                left = left[~found]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in _with_end(batches):
+            parts = [b for b in (kept, batch) if b is not None and b.num_rows]
+            if not parts:
+                continue
+            table = pa.Table.from_batches(parts).combine_chunks()
+            key = table.column("key").to_numpy()
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            if batch is not None:  # the last list can go on in the next batch
+                kept = table.slice(starts[-1]).combine_chunks().to_batches()[0]
+                table, ends = table.slice(0, starts[-1]), starts[1:]
+                starts = starts[:-1]
+            else:
+                ends = np.r_[starts[1:], len(key)]
+            if not len(starts):
+                continue
+            sets, sizes = table.column("set_id").to_numpy(), table.column("n_shingles").to_numpy()
+            counts = np.frombuffer(b"".join(table.column("histogram").to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+            pairs = starts[ends - starts == 2]
+            pairs = pairs[near(counts[pairs], sizes[pairs], counts[pairs + 1], sizes[pairs + 1])]
+            found = {*zip(sets[pairs].tolist(), sets[pairs + 1].tolist())}
+            for a, b in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
+                found.update(links(sets[a:b], sizes[a:b], counts[a:b]))
+            columns = zip(*found) if found else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    return run
+
+
+def _with_end(batches):
+    yield from batches
+    yield None
+
+
 def _signatures(rule: JoinRule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, sets, keys = [], [], []
+            sizes, sets, keys, counts = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, rule.shingle_words)
                 code = set_code(shingles) if len(shingles) else None
@@ -138,12 +199,14 @@ def _signatures(rule: JoinRule):
                 # copies of a set in this partition need no further keys
                 if code is None or code in seen:
                     keys.append(None)
+                    counts.append(None)
                 else:
                     seen.add(code)
                     keys.append(candidate_keys(shingles, rule).view(np.int64))
+                    counts.append(histogram(shingles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "keys", "histogram"],
             )
 
     return run
@@ -221,12 +284,18 @@ def jaccard_components(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFram
     spark = docs.sparkSession
     folder = new_run_folder(spark, "jaccard")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    docs.mapInArrow(_signatures(rule), "doc_id long, n_shingles long, set_id long, keys array<long>").write.parquet(f"{folder}/signatures")
-    signatures = spark.read.schema("doc_id long, n_shingles long, set_id long, keys array<long>").parquet(f"{folder}/signatures")
+    docs.mapInArrow(_signatures(rule), SIGNATURES).write.parquet(f"{folder}/signatures")
+    signatures = spark.read.schema(SIGNATURES).parquet(f"{folder}/signatures")
 
     met = signatures.select("set_id", F.explode("keys").alias("key"))
-    met = met.withColumn("first", F.min("set_id").over(Window.partitionBy("key"))).where("set_id <> first")
-    loose = connected_components(met.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+    same_key = Window.partitionBy("key")
+    met = met.withColumns({"low": F.min("set_id").over(same_key), "high": F.max("set_id").over(same_key)}).where("low < high")
+    # equal lists, as near copies have for most of their blocks, need only one look
+    met = met.withColumn("key", F.sum(F.xxhash64("set_id") % 1_000_000_007).over(same_key) * 31 + F.xxhash64("low", "high") % 1_000_000_007)
+    histograms = signatures.where("histogram is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("histogram").alias("histogram"))
+    lists = met.select("key", "set_id").distinct().join(histograms, "set_id").select("key", "set_id", "n_shingles", "histogram")
+    near = lists.repartition("key").sortWithinPartitions("key").mapInArrow(_possible(rule), "a long, b long")
+    loose = connected_components(near)
 
     sets = signatures.where("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
