@@ -80,9 +80,12 @@ def index_items(rows: list[tuple[int, str]]) -> Items:
 def _document_words(items: Items):
     """Function from a text to its word numbers: 0 for words of no item, punctuation left out."""
 
+    numbers, unknown = {w: np.int64(n).tobytes() for w, n in items.vocabulary.items()}, bytes(8)
+
     def number(word: str) -> bytes:
-        word = NOT_WORD.sub("", word)
-        return np.int64(items.vocabulary.get(word, 0)).tobytes() if word else b""
+        if not word.isalnum():
+            word = NOT_WORD.sub("", word)
+        return numbers.get(word, unknown) if word else b""
 
     codes = WordCodes(number)
     return lambda text: np.frombuffer(codes.join((text or "").lower().split()), np.int64)
