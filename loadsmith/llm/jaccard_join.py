@@ -9,8 +9,8 @@ turns heavy is where enumerating starts to cost more than posting.
 
 Sets that meet are only candidates.  Histograms of their hashes bound from below how
 much two of them differ, which rules most chance meetings out.  The others are
-gathered into loose components, and within each the overlaps are counted exactly by scanning the inverted lists
-of single shingles.  Exact copies are one set throughout.
+gathered into loose components, and within each the overlaps are counted exactly by
+scanning the inverted lists of single shingles.  Exact copies are one set throughout.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ from loadsmith.sources.tables import table_path
 LIGHT, HEAVY = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Shingles of the sets that one task compares on either side.
 CHUNK_SHINGLES = 500_000
+#: Fewest buckets of a histogram, and the mean number of shingles from which one has twice as many.
 BUCKETS = 64
+BUCKET_SHINGLES = 8
 SIGNATURES = "doc_id long, n_shingles long, set_id long, keys array<long>, histogram binary"
 
 
@@ -129,8 +131,19 @@ def candidate_keys(shingles: np.ndarray, rule: JoinRule) -> np.ndarray:
 
 
 def histogram(shingles: np.ndarray) -> bytes:
-    """Members per hash bucket, 255 at most: two sets differ by at least as much as their histograms."""
-    return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+    """Members per hash bucket, 255 at most: two sets differ by at least as much as their histograms.
+
+    Longer sets have more buckets, always a power of two, as full ones look alike by chance.
+    """
+    buckets = BUCKETS
+    while len(shingles) > BUCKET_SHINGLES * buckets:
+        buckets *= 2
+    return np.minimum(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets), 255).astype(np.uint8).tobytes()
+
+
+def folded(counts: bytes, buckets: int) -> np.ndarray:
+    """The histogram with fewer buckets; the bound holds for it as well."""
+    return np.frombuffer(counts, np.uint8).reshape(-1, buckets).sum(axis=0, dtype=np.int32)
 
 
 def _possible(rule: JoinRule):
@@ -169,12 +182,18 @@ def _possible(rule: JoinRule):
             if not len(starts):
                 continue
             sets, sizes = table.column("set_id").to_numpy(), table.column("n_shingles").to_numpy()
-            counts = np.frombuffer(b"".join(table.column("histogram").to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
-            pairs = starts[ends - starts == 2]
-            pairs = pairs[near(counts[pairs], sizes[pairs], counts[pairs + 1], sizes[pairs + 1])]
-            found = {*zip(sets[pairs].tolist(), sets[pairs + 1].tolist())}
-            for a, b in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
-                found.update(links(sets[a:b], sizes[a:b], counts[a:b]))
+            histograms = table.column("histogram").to_pylist()
+            lengths, found = np.array([*map(len, histograms)]), set()
+            pairs = starts[(ends - starts == 2) & (lengths[starts] == lengths[np.minimum(starts + 1, len(key) - 1)])]
+            for buckets in np.unique(lengths[pairs]).tolist():  # lists of two, as most are, at once
+                at = pairs[lengths[pairs] == buckets]
+                counts = [np.frombuffer(b"".join(histograms[i] for i in part), np.uint8).reshape(-1, buckets).astype(np.int16) for part in (at, at + 1)]
+                at = at[near(counts[0], sizes[at], counts[1], sizes[at + 1])]
+                found.update(zip(sets[at].tolist(), sets[at + 1].tolist()))
+            longer = (ends - starts > 1) & ~np.isin(starts, pairs)
+            for a, b in zip(starts[longer].tolist(), ends[longer].tolist()):
+                buckets = int(lengths[a:b].min())
+                found.update(links(sets[a:b], sizes[a:b], np.array([folded(h, buckets) for h in histograms[a:b]])))
             columns = zip(*found) if found else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
