@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import pytest
 
-from loadsmith.plans import audit, chains, cleaning, features, tables
+from loadsmith.plans import audit, chains, cleaning, features, hourly, tables
 from tests.compare import assert_same_rows
 
-MODULES = (cleaning, audit, features, tables, chains)
+MODULES = (cleaning, audit, features, tables, chains, hourly)
 
 
 def _pairs():
