@@ -100,3 +100,13 @@ def test_hosts_with_few_pages_stay_near_their_domain(spark):
     found = {r.host: r for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
     assert found["one.a.com"].bad_share < 0.5
     assert host_reputation(spark.createDataFrame([], "host string, bad int")).count() == 0
+
+
+def test_redaction_of_many_spans_and_of_rows_with_one_id(documents):
+    # made-up address
+    line = "é mail bob.x@ex.org now "
+    rows = [(1, line * 450), (1, "nothing here"), (1, line), (1, line), (None, line), (2, None), (3, "")]
+    clean = line.replace("bob.x@ex.org", "[email]")
+    expected = [(1, clean * 450), (1, "nothing here"), (1, clean), (1, clean), (None, clean), (2, None), (3, "")]
+    found = [(r.doc_id, r.text) for r in redact(documents(rows)).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
