@@ -1,8 +1,9 @@
 """Find copies of benchmark items in training documents, edited ones included.
 
-Word n-grams of an item that are rare in the corpus are its seeds.  Where a
-document holds a seed, the item is aligned with the words around it by the
-Smith-Waterman algorithm, which tolerates replaced, missing and added words.
+Every word n-gram of an item is a seed, so an edited copy is found by any run of
+words that the edits left.  Where a document holds a seed and the words around it
+include enough of the item's, the two are aligned by the Smith-Waterman algorithm,
+which tolerates replaced, missing and added words.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LEAST_SCORE = 0.5
 #: Characters of items that one pass over the documents looks for; this bounds what is sent to tasks.
 BLOCK_CHARS = 8_000_000
 MATCH, MISMATCH, GAP = 2, -1, 1
+#: Windows of a document that are compared with items at once.
+WINDOWS_AT_ONCE = 20_000
 NOT_WORD = re.compile(r"[\W_]+")
 
 
@@ -38,9 +41,12 @@ class Items:
 
     vocabulary: dict[str, int]
     item_ids: list[int]
-    passages: list[np.ndarray]
+    words: np.ndarray  # of all passages, one after another
+    bounds: np.ndarray  # where each passage starts in ``words``, and the end
     seeds: np.ndarray  # sorted n-gram codes
-    places: list[list[tuple[int, int]]]  # of each seed: passage and position in it
+    first_place: np.ndarray  # of each seed in the two columns below, and the end
+    passage: np.ndarray
+    position: np.ndarray  # in the passage
 
 
 def _words(text: str | None) -> list[str]:
@@ -69,12 +75,16 @@ def index_items(rows: list[tuple[int, str]]) -> Items:
         for part in np.array_split(numbers, -(-len(numbers) // PASSAGE_WORDS)):
             ids.append(item_id)
             passages.append(part)
-    places: dict[int, list[tuple[int, int]]] = {}
-    for p, part in enumerate(passages):
-        for at, code in enumerate(_seed_codes(part, len(vocabulary) + 1).tolist()):
-            places.setdefault(code, []).append((p, at))
-    seeds = sorted(places)
-    return Items(vocabulary, ids, passages, np.array(seeds, np.int64), [places[s] for s in seeds])
+    codes = [_seed_codes(part, len(vocabulary) + 1) for part in passages]
+    lengths = [len(c) for c in codes]
+    every = np.concatenate([*codes, np.zeros(0, np.int64)])
+    passage = np.repeat(np.arange(len(codes)), lengths)
+    position = np.concatenate([*map(np.arange, lengths), np.zeros(0, np.int64)]).astype(np.int64)
+    order = np.argsort(every, kind="stable")
+    seeds, first_place = np.unique(every[order], return_index=True)
+    bounds = np.cumsum([0, *map(len, passages)])
+    words = np.concatenate([*passages, np.zeros(0, np.int64)])
+    return Items(vocabulary, ids, words, bounds, seeds, np.r_[first_place, len(every)], passage[order], position[order])
 
 
 def _document_words(items: Items):
@@ -101,30 +111,9 @@ def _hits(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
     return at[same], seed[same]
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep the rarer half of those n-grams of each passage that the corpus has, by documents that hold them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, total = _document_words(items), np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                total[np.unique(_hits(number(text), items)[1])] += 1
-        seed = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(total[seed])], ["seed", "n"])
-
-    counts = np.zeros(len(items.seeds), np.int64)
-    for seed, n in docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-        counts[seed] = n
-    middle: dict[int, float] = {}
-    own: dict[int, list[int]] = {}
-    for seed, places in enumerate(items.places):
-        for p, _ in places if counts[seed] else ():
-            own.setdefault(p, []).append(counts[seed])
-    for p, values in own.items():
-        middle[p] = float(np.median(values))
-    kept = [[(p, at) for p, at in places if 0 < counts[seed] <= middle[p]] for seed, places in enumerate(items.places)]
-    some = [i for i, places in enumerate(kept) if places]
-    return Items(items.vocabulary, items.item_ids, items.passages, items.seeds[some], [kept[i] for i in some])
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them, one range after another."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
 def alignment_score(passage: np.ndarray, words: np.ndarray) -> float:
@@ -139,20 +128,49 @@ def alignment_score(passage: np.ndarray, words: np.ndarray) -> float:
     return best / (MATCH * len(passage))
 
 
+def _windows(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages of which a document holds a seed, with the start and end of the words around it."""
+    at, seed = _hits(words, items)
+    count = items.first_place[seed + 1] - items.first_place[seed]
+    place = _ranges(items.first_place[seed], count)
+    passage = items.passage[place]
+    start = np.repeat(at, count) - items.position[place]
+    passage, start = np.unique(np.stack([passage, start]), axis=1) if len(place) > 1 else (passage, start)
+    length = items.bounds[passage + 1] - items.bounds[passage]
+    slack = length // 3 + 3
+    return passage, np.maximum(start - slack, 0), np.minimum(start + length + slack, len(words))
+
+
+def _can_align(words: np.ndarray, items: Items, passage: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each window has so many words of the passage that an alignment can reach the least score."""
+    sorted_places = np.sort(words * len(words) + np.arange(len(words)))
+    enough = np.zeros(len(passage), bool)
+    for low in range(0, len(passage), WINDOWS_AT_ONCE):
+        part = slice(low, low + WINDOWS_AT_ONCE)
+        first = items.bounds[passage[part]]
+        length = items.bounds[passage[part] + 1] - first
+        word = items.words[_ranges(first, length)] * len(words)
+        next_place = np.searchsorted(sorted_places, word + np.repeat(start[part], length))
+        held = np.r_[sorted_places, np.iinfo(np.int64).max][next_place] < word + np.repeat(end[part], length)
+        enough[part] = np.add.reduceat(held.astype(np.int64), np.cumsum(length) - length) >= LEAST_SCORE * length
+    return enough
+
+
 def aligned_items(words: np.ndarray, items: Items) -> dict[int, float]:
     """Items with a passage that aligns well with a document, and their best score."""
     found: dict[int, float] = {}
-    reached: dict[int, int] = {}
-    positions, seeds = _hits(words, items)
-    for position, seed in zip(positions.tolist(), seeds.tolist()):
-        for p, at in items.places[seed]:
-            passage, item = items.passages[p], items.item_ids[p]
-            if position < reached.get(p, 0) or found.get(item, 0) == 1:
-                continue
-            slack = len(passage) // 3 + 3
-            end = position - at + len(passage) + slack
-            score = alignment_score(passage, words[max(0, position - at - slack) : end])
-            reached[p] = end - slack if score >= LEAST_SCORE else position + SEED_WORDS
+    passage, start, end = _windows(words, items)
+    some = _can_align(words, items, passage, start, end)
+    passage, start, end = passage[some], start[some], end[some]
+    if not len(passage):
+        return found
+    # windows of one passage are in order and of one width: those that overlap are aligned as one
+    new = np.flatnonzero(np.r_[True, (passage[1:] != passage[:-1]) | (start[1:] > end[:-1])])
+    last = np.r_[new[1:], len(passage)] - 1
+    for p, low, high in zip(passage[new].tolist(), start[new].tolist(), end[last].tolist()):
+        item = items.item_ids[p]
+        if found.get(item, 0) < 1:
+            score = alignment_score(items.words[items.bounds[p] : items.bounds[p + 1]], words[low:high])
             if score >= LEAST_SCORE:
                 found[item] = max(found.get(item, 0), score)
     return found
@@ -175,8 +193,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = unique.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").orderBy("item_id").collect()
         items = index_items([tuple(r) for r in rows])
-        if items.passages:
-            result = result.unionByName(_search(docs, rare_seeds(docs, items)))
+        if items.item_ids:
+            result = result.unionByName(_search(docs, items))
     return result
 
 

@@ -97,3 +97,16 @@ def test_edited_benchmark_items_are_found(spark, documents, rng, prose):
     assert all(0.5 <= r.score <= 1 for r in found)
     assert without_leaks(docs, benchmark).count() == len(clean)
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark, documents, rng, prose):
+    items = [(i, prose(50)) for i in range(40)]
+    exact = [(i, " ".join([prose(60), text, prose(60)])) for i, text in items]
+    changed = []
+    for i, text in items:
+        words = text.split()
+        for k in rng.sample(range(50), 12):
+            words[k] = "changed"
+        changed.append((100 + i, " ".join([prose(60), *words, prose(60)])))
+    found = contaminated_documents(documents(exact + changed), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(at + i, i) for at in (0, 100) for i, _ in items}
