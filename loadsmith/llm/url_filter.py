@@ -4,7 +4,8 @@ Reputation comes from pages with a known outcome.  Most hosts have few, so their
 share of bad pages is shrunk towards that of the registered domain, which in turn
 is shrunk towards that of the suffix and the whole web.  How strongly follows from
 how much groups of a level differ (beta-binomial priors, fitted by moments).  A
-host is blocked when even the lower bound of its bad share is too high.
+host is blocked when even the lower bound of its bad share is too high.  A host
+without a known page is judged as its domain, or else as its suffix.
 """
 
 from __future__ import annotations
@@ -63,38 +64,60 @@ def prior_strength(groups: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / shared - 1)) if shared > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host``, its labelled pages ``n`` and the ``lower`` bound of its bad share.
+def with_domain_and_suffix(hosts: DataFrame) -> DataFrame:
+    """Add the registered ``domain`` and the ``suffix`` of ``host``; a numeric address is its own."""
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    address = name.rlike(r"^([0-9.]+|\[.*\])$")
+    return hosts.withColumns({c: F.when(address, name).otherwise(F.substring_index(name, ".", n)) for c, n in (("domain", -2), ("suffix", -1))})
+
+
+def reputations(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Hosts, domains and suffixes with their labelled pages ``n``, ``bad_share`` and its ``lower`` bound.
 
     ``outcomes`` has ``host`` and ``bad`` (0 or 1) per labelled page; nulls are ignored.
     """
     hosts = outcomes.where("host <> '' and bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-    hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    hosts = with_domain_and_suffix(hosts)
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     all_pages = suffixes.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0))).first()[0]
 
-    def shrunk(strength: float, towards: Column) -> Column:
-        return (F.col("bad") + strength * towards) / (F.col("n") + strength)
+    def judged(groups: DataFrame, level: str, strength: float, towards: Column) -> DataFrame:
+        share = (F.col("bad") + strength * towards) / (F.col("n") + strength)
+        deviation = F.sqrt(share * (1 - share) / (F.col("n") + strength + 1))
+        return groups.select(level, "n", share.alias("bad_share"), (share - DEVIATIONS * deviation).alias("lower"))
+
+    by_suffix = judged(suffixes, "suffix", prior_strength(suffixes), F.lit(all_pages))
+    prior = by_suffix.select("suffix", F.col("bad_share").alias("prior"))
+    by_domain = judged(domains.join(prior, "suffix"), "domain", prior_strength(domains), F.col("prior"))
+    prior = by_domain.select("domain", F.col("bad_share").alias("prior"))
+    return judged(hosts.join(prior, "domain"), "host", prior_strength(hosts), F.col("prior")), by_domain, by_suffix
+
+
+def host_reputation(outcomes: DataFrame) -> DataFrame:
+    """The hosts of ``reputations``."""
+    return reputations(outcomes)[0]
+
 
-    suffixes = suffixes.select("suffix", shrunk(prior_strength(suffixes), F.lit(all_pages)).alias("suffix_share"))
-    domains = domains.withColumn("strength", F.lit(prior_strength(domains))).join(suffixes, "suffix")
-    domains = domains.select("domain", ((F.col("bad") + F.col("strength") * F.col("suffix_share")) / (F.col("n") + F.col("strength"))).alias("domain_share"))
-    strength = prior_strength(hosts)
-    share = shrunk(strength, F.col("domain_share"))
-    deviation = F.sqrt(share * (1 - share) / (F.col("n") + strength + 1))
-    return hosts.join(domains, "domain").select("host", "n", share.alias("bad_share"), (share - DEVIATIONS * deviation).alias("lower"))
+def reputation_of(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``bad_share`` and ``lower`` of every ``host``, from the closest level that has labelled pages."""
+    hosts = with_domain_and_suffix(hosts.where("host <> ''").select("host").distinct())
+    levels = ("host", "domain", "suffix")
+    for level, known in zip(levels, reputations(outcomes)):
+        hosts = hosts.join(known.select(level, F.struct("bad_share", "lower").alias(f"by_{level}")), level, "left")
+    return hosts.select("host", F.coalesce(*(f"by_{level}" for level in levels)).alias("known")).select("host", "known.*")
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that fits and the ``verdict`` of every page.
 
-    The longest fitting rule decides.  Other pages follow their host's reputation from
-    ``outcomes(page_id, bad)``; hosts without a labelled page are allowed.
+    The longest fitting rule decides.  Other pages follow the reputation of their host from
+    ``outcomes(page_id, bad)``, or of its domain or suffix where the host has no labelled page.
+    Hosts whose suffix has none either are allowed.
     """
     pages = with_host_and_path(pages.select("page_id", "url"))
     known = pages.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id")
-    reputation = host_reputation(known).select("host", "bad_share", "lower")
+    reputation = reputation_of(pages, known)
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("lower") > MOST_BAD, "block").otherwise("allow")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         rule = F.when(r.fits(), r.host + r.path).otherwise(rule)

@@ -102,6 +102,16 @@ def test_hosts_with_few_pages_stay_near_their_domain(spark):
     assert host_reputation(spark.createDataFrame([], "host string, bad int")).count() == 0
 
 
+def test_unknown_hosts_are_judged_by_domain_and_suffix(spark):
+    hosts = [f"h{i % 30}.{'bad.com' if i % 3 else 'good.com'}" for i in range(600)] + [f"h{i}.d{i % 20}.xyz" for i in range(200)] + ["10.0.0.7"] * 50
+    new = {"new.bad.com": "block", "new.bad.com:81": "block", "new.good.com": "allow", "new.xyz": "block", "new.org": "allow", "10.9.0.7": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate([*hosts, *new])], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int("good" not in h)) for i, h in enumerate(hosts)], "page_id long, bad int")
+    judged = judge_urls(pages, outcomes, rules=())
+    assert {r.host: r.verdict for r in judged.where(f"page_id >= {len(hosts)}").collect()} == new
+    assert judged.count() == len(hosts) + len(new)
+
+
 def test_redaction_of_many_spans_and_of_rows_with_one_id(documents):
     # made-up address
     line = "é mail bob.x@ex.org now "
