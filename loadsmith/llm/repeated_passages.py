@@ -5,7 +5,9 @@ where the text itself selects it: at the smallest n-gram hash (the minimiser) of
 each window.  Two copies of a passage select the same places, so every repeat of
 the least length holds a common one.  All kept suffixes are sorted over the
 cluster, each is compared with its neighbours from other documents, and matches
-are extended word by word to the right and to the left.
+are extended word by word to the right and to the left.  Where more suffixes share an
+n-gram than are compared, a partner may lie behind those that share more text to the
+right.  There, every window of the least length around the n-gram is looked up by hash.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadsmith.llm.words import ngram_hashes, word_hashes
+from loadsmith.llm.words import STEP, mix, ngram_hashes, word_hashes
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import table_path
 
@@ -28,7 +30,7 @@ LEFT = LEAST_WORDS - SEED_WORDS
 #: Documents on either side of a sorted suffix that it is compared with.
 NEIGHBOURS = 4
 SUFFIX = "suffix binary, left binary, doc_id long, position long"
-FOUND = f"start long, end long, {SUFFIX}"
+FOUND = f"start long, end long, crowded boolean, {SUFFIX}"
 
 
 def minimisers(grams: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -104,11 +106,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the kept runs were compared before, unless the partition starts with them
         low = 0 if first else min(NEIGHBOURS, len(starts))
         high = len(starts) - NEIGHBOURS if rows is not None else len(starts)
-        yield _spans(table, doc, bounds, low, high)
+        yield from _spans(table, doc, bounds, low, high)
         if first:
-            yield _ends(table.slice(0, bounds[min(NEIGHBOURS, len(starts))]))
+            yield from _whole(table.slice(0, bounds[min(NEIGHBOURS, len(starts))]), False)
         if rows is None:
-            yield _ends(table.slice(bounds[max(0, len(starts) - NEIGHBOURS)]))
+            yield from _whole(table.slice(bounds[max(0, len(starts) - NEIGHBOURS)]), False)
         else:
             kept, first = table.slice(bounds[high - NEIGHBOURS]), False
 
@@ -118,37 +120,71 @@ def _with_end(batches):
     yield None
 
 
-def _spans(table: pa.Table, doc: np.ndarray, bounds: np.ndarray, low: int, high: int) -> pa.RecordBatch:
-    """Repeated spans around the suffixes of the runs from ``low`` to ``high``."""
+def _spans(table: pa.Table, doc: np.ndarray, bounds: np.ndarray, low: int, high: int) -> Iterator[pa.RecordBatch]:
+    """Repeated spans around the suffixes of the runs from ``low`` to ``high``, and the crowded ones of these suffixes.
+
+    A suffix is crowded if the farthest run it is compared with still shares its n-gram.  Of
+    suffixes with equal text on both sides, those of two documents stand for all.
+    """
     suffix, left = _matrix(table.column("suffix"), 8 + 2 * LEAST_WORDS), _matrix(table.column("left"), 2 * LEFT).view(np.uint16)
     right = np.ascontiguousarray(suffix[:, 8:]).view(np.uint16)
     position = table.column("position").to_numpy()
     rows, runs = np.arange(bounds[low], bounds[high]), len(bounds) - 1
     run = np.repeat(np.arange(low, high), np.diff(bounds[low : high + 1]))
     before, after = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    crowded, equal_above = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
     for k in range(1, NEIGHBOURS + 1):
-        for there, other in ((run >= k, bounds[np.maximum(run - k + 1, 0)] - 1), (run + k < runs, bounds[np.minimum(run + k, runs)])):
+        for above, there, other in ((True, run >= k, bounds[np.maximum(run - k + 1, 0)] - 1), (False, run + k < runs, bounds[np.minimum(run + k, runs)])):
             near = np.flatnonzero(there)
-            near = near[(suffix[rows[near], :8] == suffix[other[near], :8]).all(axis=1) & (doc[rows[near]] != doc[other[near]])]
+            near = near[(suffix[rows[near], :8] == suffix[other[near], :8]).all(axis=1)]
+            if k == NEIGHBOURS:
+                crowded[near] = True
+            near = near[doc[rows[near]] != doc[other[near]]]
             a, b = rows[near], other[near]
+            if above and k <= 2:
+                equal_above[near] += (suffix[a] == suffix[b]).all(axis=1) & (left[a] == left[b]).all(axis=1)
             reach, back = _equal_words(right[a], right[b]), _equal_words(left[a], left[b])
             long = reach + back >= LEAST_WORDS
             near = near[long]
             before[near] = np.maximum(before[near], back[long])
             after[near] = np.maximum(after[near], reach[long])
     some = after > 0
-    rows, at = rows[some], position[rows[some]]
-    empty = pa.nulls(len(rows), pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(at - before[some]), pa.array(at + after[some]), empty, empty, pa.array(doc[rows]), pa.array(at)],
-        ["start", "end", "suffix", "left", "doc_id", "position"],
+    at = position[rows[some]]
+    empty = pa.nulls(len(at), pa.binary())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(at - before[some]), pa.array(at + after[some]), pa.nulls(len(at), pa.bool_()), empty, empty, pa.array(doc[rows[some]]), pa.array(at)],
+        ["start", "end", "crowded", "suffix", "left", "doc_id", "position"],
     )
+    yield from _whole(table.take(pa.array(rows[crowded & (equal_above < 2)])), True)
+
 
+def _whole(rows: pa.Table, crowded: bool) -> Iterator[pa.RecordBatch]:
+    """Suffixes with their text, for a later step."""
+    for part in rows.to_batches():
+        none = pa.nulls(part.num_rows, pa.int64())
+        columns = [part.column(c) for c in ("suffix", "left", "doc_id", "position")]
+        yield pa.RecordBatch.from_arrays(
+            [none, none, pa.array(np.full(part.num_rows, crowded)), *columns], ["start", "end", "crowded", "suffix", "left", "doc_id", "position"]
+        )
 
-def _ends(rows: pa.Table) -> pa.RecordBatch:
-    none = pa.nulls(rows.num_rows, pa.int64())
-    columns = [rows.column(c).combine_chunks() for c in ("suffix", "left", "doc_id", "position")]
-    return pa.RecordBatch.from_arrays([none, none, *columns], ["start", "end", "suffix", "left", "doc_id", "position"])
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash for each run of ``LEAST_WORDS`` words that holds the n-gram of a suffix and a word before it."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        suffix = _matrix(batch.column("suffix"), 8 + 2 * LEAST_WORDS)
+        right, left = np.ascontiguousarray(suffix[:, 8:]).view(np.uint16), _matrix(batch.column("left"), 2 * LEFT).view(np.uint16)
+        doc, position = batch.column("doc_id").to_numpy(), batch.column("position").to_numpy()
+        after = [np.zeros(len(doc), np.uint64)]
+        for k in range(LEAST_WORDS):
+            after.append(mix(after[-1] + STEP) + right[:, k])
+        before = np.zeros(len(doc), np.uint64)
+        for k in range(1, LEFT + 1):
+            before = mix(before + STEP) + left[:, k - 1]
+            inside = (left[:, k - 1] != 0) & (right[:, LEAST_WORDS - k - 1] != 0)
+            window = mix(mix(before) + after[LEAST_WORDS - k])[inside].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(window), pa.array(doc[inside]), pa.array(position[inside] - k)], ["window", "doc_id", "start"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -158,8 +194,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     are ignored.  Words lie between white space, A-Z in lower case.  Result:
     ``doc_id``, ``start_word``, ``end_word`` (exclusive) and ``n_words``, with overlapping
     passages joined.  A repeat within one document alone does not count.
-    A passage of under 92 words can come out shorter, or be missed, where more than four
-    other documents share more of the text to its right but less to its left.
     Words are compared by 16-bit codes outside the common n-gram, so an end can be
     a word too far once in 65,535 cases.
     """
@@ -171,9 +205,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     suffixes.mapInArrow(_compare, FOUND).write.parquet(f"{folder}/found")
     found = spark.read.schema(FOUND).parquet(f"{folder}/found")
     # a few suffixes of each partition: the neighbours that partition borders had parted
-    ends = found.where("suffix is not null").select("suffix", "left", "doc_id", "position").distinct()
-    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, FOUND)
-    spans = found.unionByName(across).where("start is not null").select("doc_id", "start", "end").distinct()
+    ends = found.where("not crowded").select("suffix", "left", "doc_id", "position").distinct()
+    ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, FOUND).write.parquet(f"{folder}/across")
+    found = found.unionByName(spark.read.schema(FOUND).parquet(f"{folder}/across"))
+    windows = found.where("crowded").select("suffix", "left", "doc_id", "position").mapInArrow(_windows, "window long, doc_id long, start long")
+    shared = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window")
+    shared.write.parquet(f"{folder}/shared")
+    behind = windows.join(spark.read.schema("window long").parquet(f"{folder}/shared"), "window", "left_semi")
+    behind = behind.select("doc_id", "start", (F.col("start") + LEAST_WORDS).alias("end"))
+    spans = found.where("start is not null").select("doc_id", "start", "end").unionByName(behind).distinct()
 
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

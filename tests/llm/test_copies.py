@@ -86,6 +86,21 @@ def test_repeated_passages_equal_brute_force(documents, prose):
     assert repeated_passages(documents(rows).limit(0)).count() == 0
 
 
+def test_passages_that_end_in_a_frequent_text_are_found(documents, prose):
+    frequent = prose(40)
+    rows = [(i, f"{prose(60)} {frequent} {prose(60)}") for i in range(100)]
+    pairs = {}
+    for i in range(100, 140, 2):
+        start = prose(20)
+        for k in (i, i + 1):
+            rows.append((k, f"{prose(60)} {start} {frequent} {prose(60)}"))
+            pairs[k] = (60, 120)
+    found = {r.doc_id: (r.start_word, r.end_word) for r in repeated_passages(documents(rows)).collect()}
+    assert found.keys() == pairs.keys()
+    # words next to a passage can be equal by chance
+    assert all(found[k][0] <= 60 and found[k][1] >= 120 and found[k][1] - found[k][0] <= 63 for k in pairs)
+
+
 def test_edited_benchmark_items_are_found(spark, documents, rng, prose):
     items = [(i, prose(40)) for i in range(20)] + [(20, None), (21, "too short"), (22, None)]
     benchmark = spark.createDataFrame([*items, (99, items[0][1])], "item_id long, text string")
