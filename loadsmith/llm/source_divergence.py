@@ -17,6 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(2
 HELD_TERMS = 300_000
 HELD_PAIRS = 500_000
 COUNTS = "lang string, source string, term binary, n long, docs long"
-NODE_PAIRS = "lang string, place int, other int, value long, other_value long"
+NODE_PAIRS = "lang string, place int, other int, value long"
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -117,28 +118,34 @@ class PatternTree:
         (place, p, p0), (other, q, q0) = (np.array(side, np.int64).T for side in (self.nodes, self.ancestors))
         times = np.array(self.times, np.int64)
         f = lambda a, b: (a - b) ** 2 // b
-        values = [times * (f(a, b) - f(a, b0) - f(a0, b) + f(a0, b0)) for a, a0, b, b0 in ((p, p0, q, q0), (q, q0, p, p0))]
+        values = np.concatenate([times * (f(a, b) - f(a, b0) - f(a0, b) + f(a0, b0)) for a, a0, b, b0 in ((p, p0, q, q0), (q, q0, p, p0))])
+        place, other = np.r_[place, other], np.r_[other, place]
         order = np.lexsort((other, place))
         place, other = place[order], other[order]
         starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (other[1:] != other[:-1])])
-        sums = [np.add.reduceat(v[order], starts) for v in values]
         self.nodes, self.ancestors, self.times = [], [], []
         return pa.RecordBatch.from_arrays(
-            [pa.array([self.lang] * len(starts), pa.string()), pa.array(place[starts], pa.int32()), pa.array(other[starts], pa.int32()), *map(pa.array, sums)],
-            ["lang", "place", "other", "value", "other_value"],
+            [
+                pa.array([self.lang] * len(starts), pa.string()), pa.array(place[starts], pa.int32()), pa.array(other[starts], pa.int32()),
+                pa.array(np.add.reduceat(values[order], starts)),
+            ],
+            ["lang", "place", "other", "value"],
         )
 
 
 def _pair_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tree = None
     for batch in batches:
-        for lang, row, words in zip(batch.column("lang").to_pylist(), batch.column("row"), batch.column("words").to_pylist()):
+        nodes = batch.column("row").flatten()
+        nodes = list(zip(*(pc.struct_field(nodes, c).to_pylist() for c in ("place", "p", "p0"))))
+        ends = np.cumsum(batch.column("row").value_lengths()).tolist()
+        for lang, start, end, words in zip(batch.column("lang").to_pylist(), [0, *ends], ends, batch.column("words").to_pylist()):
             if tree is None or tree.lang != lang:
                 if tree:
                     tree.leave(0)
                     yield from filter(None, [tree.pairs()])
                 tree = PatternTree(lang)
-            tree.insert([(x["place"], x["p"], x["p0"]) for x in row.as_py()], words)
+            tree.insert(nodes[start:end], words)
             if len(tree.nodes) > HELD_PAIRS:
                 yield tree.pairs()
     if tree:
@@ -157,16 +164,16 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     both = paths.mapInArrow(_pair_nodes, T.StructType.fromDDL(NODE_PAIRS))
     alone = shares.groupBy("lang", "place", "p", "p0").agg(F.count("*").alias("words")).join(two, "lang").where("place <> other")
     exact = lambda value: value.cast("decimal(38, 0)").alias("value")
-    parts = [
-        pairs.select("lang", "place", "other", exact(F.col("terms") * divergence("p0", "q0"))),
-        alone.select("lang", "place", "other", exact(F.col("words") * (divergence("p", "q0") - divergence("p0", "q0")))),
-        alone.select("lang", F.col("other").alias("place"), F.col("place").alias("other"), exact(F.col("words") * (divergence("q0", "p") - divergence("q0", "p0")))),
-        both.select("lang", "place", "other", exact(F.col("value"))),
-        both.select("lang", F.col("other").alias("place"), F.col("place").alias("other"), exact(F.col("other_value"))),
-    ]
-    total = parts[0]
-    for part in parts[1:]:
-        total = total.unionByName(part)
+    # what a word of one source adds when the other has it not, seen from both
+    ways = F.inline(F.array(
+        F.struct("place", "other", exact(F.col("words") * (divergence("p", "q0") - divergence("p0", "q0")))),
+        F.struct(F.col("other").alias("place"), F.col("place").alias("other"), exact(F.col("words") * (divergence("q0", "p") - divergence("q0", "p0")))),
+    ))
+    total = (
+        pairs.select("lang", "place", "other", exact(F.col("terms") * divergence("p0", "q0")))
+        .unionByName(alone.select("lang", ways))
+        .unionByName(both.select("lang", "place", "other", exact(F.col("value"))))
+    )
     sums = total.groupBy("lang", "place", "other").agg(F.sum("value").cast("long").alias("value"))
     return sums.join(pairs.select("lang", "place", "other", "source", "item"), ["lang", "place", "other"]).select("lang", "source", "item", "value")
 

@@ -73,7 +73,6 @@ def test_pairs_passed_on_early_add_up(rng, monkeypatch):
         for batch in sd._pair_nodes(iter(batches)):
             for r in batch.to_pylist():
                 found[r["lang"], r["place"], r["other"]] += r["value"]
-                found[r["lang"], r["other"], r["place"]] += r["other_value"]
         return found
 
     at_once = sums()
