@@ -23,7 +23,8 @@ _ISO_AUTO = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 _DAYFIRST = r"^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{2}$"
 # A plain decimal number with an optional sign, as the extracts write them.
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_DECIMAL_OR_EXP = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_DECIMAL_OR_EXP = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))$"
+_INTEGER = r"^[+-]?\d{1,18}$"
 
 
 def _strict_ntz(text: Column, pattern: Column | None, shape: str, what: str) -> Column:
@@ -64,6 +65,26 @@ def parse_decimal(text: Column, allow_exponent: bool = True) -> Column:
     return fail_if(bad, "unparseable number text", text.cast("double"))
 
 
+def parse_integer(text: Column) -> Column:
+    """Whole-number text to long; other text fails the job."""
+    return fail_if(text.isNotNull() & ~text.rlike(_INTEGER), "unparseable integer text", text.cast("long"))
+
+
+def is_ts(text: Column) -> Column:
+    """Whether :func:`parse_ts_auto` reads the text."""
+    return text.rlike(_ISO_AUTO) & text.try_cast("timestamp_ntz").isNotNull()
+
+
+def is_decimal(text: Column) -> Column:
+    """Whether :func:`parse_decimal` reads the text."""
+    return text.rlike(_DECIMAL_OR_EXP)
+
+
+def is_integer(text: Column) -> Column:
+    """Whether :func:`parse_integer` reads the text."""
+    return text.rlike(_INTEGER)
+
+
 def drop_all_but_last_dot(text: Column) -> Column:
     """Remove every dot that has another dot after it: ``1.234.567`` -> ``1234.567``."""
     return F.regexp_replace(text, r"\.(?=.*\.)", "")

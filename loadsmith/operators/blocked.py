@@ -71,9 +71,7 @@ def _halos(x: DataFrame, spec: SeriesSpec, blocks: DataFrame, reach: int) -> Dat
     """Copies of the first and last ``reach`` rows of every block, addressed to
     the ``reach`` blocks after (for last rows) and before (for first rows)."""
     wb = _block_window(spec)
-    wdesc = Window.partitionBy(*spec.keys, BLOCK).orderBy(
-        F.col(spec.time).desc_nulls_first(), F.col(spec.tiebreak).desc_nulls_first()
-    )
+    wdesc = Window.partitionBy(*spec.keys, BLOCK).orderBy(*(F.col(c).desc_nulls_first() for c in (spec.time, *spec.tiebreaks)))
     cols = x.columns
     last_rows = x.withColumn("__r", F.row_number().over(wdesc)).where(F.col("__r") <= reach).select(*cols)
     first_rows = x.withColumn("__r", F.row_number().over(wb)).where(F.col("__r") <= reach).select(*cols)
@@ -218,9 +216,7 @@ def add_history_blocked(
     )
     neighbours = blocks.select(*spec.keys, BLOCK, targets.alias("__t"))
 
-    wdesc = Window.partitionBy(*spec.keys, BLOCK).orderBy(
-        F.col(spec.time).desc_nulls_first(), F.col(spec.tiebreak).desc_nulls_first()
-    )
+    wdesc = Window.partitionBy(*spec.keys, BLOCK).orderBy(*(F.col(c).desc_nulls_first() for c in (spec.time, *spec.tiebreaks)))
     xcols = inside.columns
     last_rows = inside.withColumn("__r", F.row_number().over(wdesc)).where(F.col("__r") <= reach)
     on = [*spec.keys, BLOCK]

@@ -59,7 +59,7 @@ class CleanRun:
 
 
 def write_order(spec: SeriesSpec) -> list[str]:
-    return ["year", *spec.keys, spec.time, spec.tiebreak]
+    return ["year", *spec.keys, spec.time, *spec.tiebreaks]
 
 
 def run_clean(

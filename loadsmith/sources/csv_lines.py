@@ -11,7 +11,7 @@ the executors; only the header text (one value) reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,25 +20,31 @@ from loadsmith.functions.tokens import fail_if, null_if_missing
 
 RAW_FIELDS = ("DateUTC", "CountryCode", "area_code", "Value", "measure_item", "cov_ratio")
 
-# One field and its closing comma: a quoted field (doubled quotes inside) or
-# plain text up to the next comma.  Matched left to right in linear time.
+# One field and its closing separator: a quoted field (doubled quotes inside) or
+# plain text up to the next separator.  Matched left to right in linear time.
 # The possessive repeat keeps long quoted fields from exhausting the stack.
-_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
+_FIELD = r'("(?:[^"]|"")*+"|[^{sep}]*){sep}'
 
 
-def _unquote(field):
+def raw_fields(text: Column, sep: str = ",") -> Column:
+    """The fields of one record as an array, quotes included."""
+    return F.regexp_extract_all(F.concat(text, F.lit(sep)), F.lit(_FIELD.format(sep=sep)), 1)
+
+
+def unquote(field: Column) -> Column:
+    """A quoted field's text; any other field as it is."""
     quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
 def split_csv_fields(lines: DataFrame, fields: tuple[str, ...] = RAW_FIELDS, line_col: str = "line") -> DataFrame:
     """Split ``line_col`` into string columns named ``fields``, tokens as null."""
-    parts = F.regexp_extract_all(F.concat(F.col(line_col), F.lit(",")), F.lit(_FIELD), 1)
+    parts = raw_fields(F.col(line_col))
     width = F.size(parts)
     checked = fail_if(width > len(fields), f"a line has more than {len(fields)} fields", parts)
     x = lines.withColumn("__parts", checked)
-    cols = [null_if_missing(_unquote(F.get(F.col("__parts"), i))).alias(name) for i, name in enumerate(fields)]
+    cols = [null_if_missing(unquote(F.get(F.col("__parts"), i))).alias(name) for i, name in enumerate(fields)]
     keep = [c for c in lines.columns if c != line_col]
     return x.select(*keep, *cols)
 

@@ -25,13 +25,13 @@ from pyspark.sql import types as T
 from loadsmith.sources.tables import read_written_csv, restore_empty_text
 
 _FILE = "__file"
-_ORDER = "__file_order"
+_ORDER = "_file_order"
 _BLOCK = "__block"
 _LOCAL = "__local"
 _MID = "__mid"
 
 
-def _file_order(path_col):
+def file_order(path_col):
     """Files in folder order, then by part number, then by name."""
     folder = F.regexp_extract(path_col, r"^(.*)/[^/]*$", 1)
     part = F.regexp_extract(path_col, r"part-(\d+)[^/]*$", 1)
@@ -59,7 +59,7 @@ def with_text_position(scan: DataFrame, name: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias(_BLOCK),
         F.monotonically_increasing_id().alias(_MID),
     )
-    df = df.withColumn(_ORDER, _file_order(F.col(_FILE))).drop(_FILE)
+    df = df.withColumn(_ORDER, file_order(F.col(_FILE))).drop(_FILE)
     return _attach_offsets(df, [_ORDER, _BLOCK], _MID, name).drop(_ORDER, _BLOCK, _MID)
 
 
@@ -76,7 +76,7 @@ def read_with_row_index(
     if fmt == "parquet":
         raw = reader.parquet(path)
         df = raw.select("*", F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_LOCAL))
-        df = df.withColumn(_ORDER, _file_order(F.col(_FILE))).drop(_FILE)
+        df = df.withColumn(_ORDER, file_order(F.col(_FILE))).drop(_FILE)
         out = _attach_offsets(df, [_ORDER], _LOCAL, name)
         return out.drop(_ORDER, _LOCAL).select(name, *schema.fieldNames())
     if fmt == "csv":

@@ -26,14 +26,21 @@ SALT = "__series_salt"
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """Names of the key, time, value and tie-break columns of a long table."""
+    """Names of the key, time, value and tie-break columns of a long table.
+
+    Several tie-break columns count in their order.
+    """
 
     keys: tuple[str, ...] = ("CountryCode", "area_code")
     time: str = "DateUTC"
     value: str = "Value"
-    tiebreak: str = "line_no"
+    tiebreak: str | tuple[str, ...] = "line_no"
+
+    @property
+    def tiebreaks(self) -> tuple[str, ...]:
+        return (self.tiebreak,) if isinstance(self.tiebreak, str) else self.tiebreak
 
-    def with_tiebreak(self, name: str) -> "SeriesSpec":
+    def with_tiebreak(self, name: str | tuple[str, ...]) -> "SeriesSpec":
         return SeriesSpec(self.keys, self.time, self.value, name)
 
     def in_series(self) -> Column:
@@ -46,7 +53,7 @@ class SeriesSpec:
     def salt(self) -> Column:
         """Partition salt: null inside series; outside, a value that sorts by time (nulls last) and tie-break."""
         time = F.col(self.time)
-        return F.when(~self.in_series(), F.struct(time.isNull(), time, F.col(self.tiebreak)))
+        return F.when(~self.in_series(), F.struct(time.isNull(), time, *self.tiebreaks))
 
     def partition_cols(self) -> list[Column]:
         return [F.col(k) for k in self.keys] + [F.col(SALT)]
@@ -62,7 +69,7 @@ class SeriesSpec:
         return df.withColumn(SALT, self.salt())
 
     def order_cols(self) -> list[Column]:
-        return [F.col(self.time).asc_nulls_last(), F.col(self.tiebreak).asc_nulls_last()]
+        return [F.col(c).asc_nulls_last() for c in (self.time, *self.tiebreaks)]
 
     def window(self) -> WindowSpec:
         """Per-series window in series order; one hash exchange, one sort.
