@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from loadsmith.functions.parsing import is_decimal, is_integer, is_ts, parse_decimal, parse_integer, parse_ts_auto
 from loadsmith.functions.tokens import fail_if, null_if_missing
+from loadsmith.session import new_run_folder
 from loadsmith.sources.csv_lines import raw_fields, unquote
 from loadsmith.sources.csv_records import read_csv_records
 
@@ -88,6 +89,14 @@ def parses(text: Column, kind: T.DataType) -> Column:
     return F.lit(True) if isinstance(kind, T.StringType) else is_integer(text)
 
 
+def _parsed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` as stored in the checkpoint folder: jobs read their input several times, and filters
+    on a parsed column would otherwise parse it once more for each use."""
+    folder = new_run_folder(rows.sparkSession, "csv-rows")
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", position: str | None = None) -> DataFrame:
     """Read ``path`` with the columns of ``schema`` first, then the extract's other columns as text.
 
@@ -101,7 +110,7 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: s
     columns = [F.col("__position").alias(f.name) if f.name == counted else typed(extract.text(f.name), f.dataType).alias(f.name) for f in schema]
     if counted and counted not in schema.fieldNames():
         columns.append(F.col("__position").alias(counted))
-    return rows.select(*columns, *(extract.text(c).alias(c) for c in extract.others(schema)))
+    return _parsed_once(rows.select(*columns, *(extract.text(c).alias(c) for c in extract.others(schema))))
 
 
 def read_sound_records(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", position: str = "position") -> tuple[DataFrame, DataFrame]:
@@ -117,7 +126,13 @@ def read_sound_records(spark: SparkSession, path: str, schema: T.StructType, sep
         if field.name in extract.names and not isinstance(field.dataType, T.StringType):
             text = extract.text(field.name)
             reason = reason.when(text.isNotNull() & ~parses(text, field.dataType), field.name)
+    names = [f.name for f in schema if f.name != position]
     rows = extract.rows.withColumn("reason", reason)
-    good = rows.where("reason is null").select(position, *(typed(extract.text(f.name), f.dataType).alias(f.name) for f in schema if f.name != position))
-    bad = rows.where("reason is not null").select(position, "reason", null_if_missing(unquote(F.get("fields", F.lit(0)))).alias("first_field"), "record")
-    return good, bad
+    rows = rows.select(
+        position, "reason",
+        F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
+        null_if_missing(unquote(F.get("fields", F.lit(0)))).alias("first_field"),
+        *(F.when(F.col("reason").isNull(), typed(extract.text(c), schema[c].dataType)).alias(c) for c in names),
+    )
+    rows = _parsed_once(rows)
+    return rows.where("reason is null").select(position, *names), rows.where("reason is not null").select(position, "reason", "first_field", "record")
