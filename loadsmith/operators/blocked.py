@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from loadsmith.functions.tokens import finite_or_null, nan_to_null
 from loadsmith.operators import repair as R
 from loadsmith.operators import windows as W
+from loadsmith.operators.wide_median import NARROW_ROWS
 from loadsmith.session import checkpoint_root
 from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 
@@ -122,11 +123,16 @@ def repair_columns_blocked(
     blocks = x.groupBy(*spec.keys, BLOCK).agg(F.count(F.lit(1)).alias(_N))
 
     # Median over each block plus its halo rows.
-    halo = _halos(x, spec, blocks, half)
-    u = x.withColumn(HALO, F.lit(False)).unionByName(halo)
     wb = _block_window(spec)
-    u = W.add_centered_median(u, finite_or_null(F.col(_V0)), wb, R.MEDIAN, half)
-    own = u.where(~F.col(HALO)).drop(HALO)
+    if window <= NARROW_ROWS:
+        u = x.withColumn(HALO, F.lit(False)).unionByName(_halos(x, spec, blocks, half))
+        u = W.add_centered_median(u, finite_or_null(F.col(_V0)), wb, R.MEDIAN, half)
+        own = u.where(~F.col(HALO)).drop(HALO)
+    else:
+        so_far = _series_blocks(spec).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = blocks.select(*spec.keys, BLOCK, F.coalesce(F.sum(_N).over(so_far), F.lit(0)).alias(_OFFSET))
+        placed = x.withColumn(_I, F.row_number().over(wb)).join(offsets, [*spec.keys, BLOCK])
+        own = R.add_median(placed.withColumn(_I, F.col(_I) + F.col(_OFFSET)), spec, wb, window, _I).drop(_I, _OFFSET)
     own = (
         own.withColumn(R.DEVIATION, W.relative_deviation(F.col(_V0), F.col(R.MEDIAN)))
         .withColumn(R.FLAG, W.anomaly_flag(F.col(_V0), F.col(R.MEDIAN), threshold))

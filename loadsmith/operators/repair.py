@@ -22,11 +22,12 @@ steps over the same series (features, further passes) reuse the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from loadsmith.functions.tokens import finite_or_null, nan_to_null
 from loadsmith.operators import windows as W
+from loadsmith.operators.wide_median import NARROW_ROWS, add_wide_median
 from loadsmith.spec import DEFAULT_SPEC, SALT, SeriesSpec
 
 CLEAN_THRESHOLD = 0.60
@@ -42,6 +43,7 @@ CHANGED = "is_changed"
 
 _P = "__pos"
 _V0 = "__v0"
+_FINITE = "__finite"
 _MASKED = "__masked"
 _ANCHOR = "__anchor"
 _LEFT = "__left"
@@ -58,6 +60,14 @@ def fill_expression(masked: Column, position: Column, left: Column, right: Colum
     return F.coalesce(masked, W.interpolate_between(position, left, right), right["v"], left["v"])
 
 
+def add_median(x: DataFrame, spec: SeriesSpec, w: WindowSpec, window: int, position: str) -> DataFrame:
+    """Add the median of the finite values around each row, by the way that suits the window's width."""
+    if window <= NARROW_ROWS:
+        return W.add_centered_median(x, finite_or_null(F.col(_V0)), w, MEDIAN, window // 2)
+    x = x.withColumn(_FINITE, finite_or_null(F.col(_V0)))
+    return add_wide_median(x, _FINITE, position, MEDIAN, window // 2, spec).drop(_FINITE)
+
+
 def repair_columns(
     df: DataFrame,
     spec: SeriesSpec = DEFAULT_SPEC,
@@ -83,7 +93,7 @@ def repair_columns(
         .withColumn(_V0, F.when(inside, zero_to_null(v)))
         .withColumn(_P, F.row_number().over(w))
     )
-    x = W.add_centered_median(x, finite_or_null(F.col(_V0)), w, MEDIAN, window // 2)
+    x = add_median(x, spec, w, window, _P)
     out = (
         x.withColumn(DEVIATION, W.relative_deviation(F.col(_V0), F.col(MEDIAN)))
         .withColumn(FLAG, W.anomaly_flag(F.col(_V0), F.col(MEDIAN), threshold))
@@ -119,8 +129,8 @@ def masked_values(
     inside = spec.in_series()
     v0 = F.when(inside, zero_to_null(F.col(spec.value)))
     keep_salt = SALT in df.columns
-    x = spec.with_salt(df).withColumn(_V0, v0)
-    x = W.add_centered_median(x, finite_or_null(F.col(_V0)), w, MEDIAN, window // 2)
+    x = spec.with_salt(df).withColumn(_V0, v0).withColumn(_P, F.row_number().over(w))
+    x = add_median(x, spec, w, window, _P).drop(_P)
     flag = W.anomaly_flag(F.col(_V0), F.col(MEDIAN), threshold)
     out = x.withColumn(spec.value, F.when(~flag, F.col(_V0))).drop(_V0, MEDIAN)
     return out if keep_salt else out.drop(SALT)

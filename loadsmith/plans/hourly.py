@@ -14,8 +14,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadsmith.functions.tokens import nan_to_null
+from loadsmith.functions.tokens import finite_or_null, nan_to_null
 from loadsmith.operators import repair as R
+from loadsmith.operators import windows as W
+from loadsmith.operators.wide_median import add_wide_median
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import read_readings, table_path
@@ -24,6 +26,7 @@ from loadsmith.spec import SeriesSpec
 HOURLY_SPEC = SeriesSpec(tiebreak="DateUTC")
 KEYS = list(HOURLY_SPEC.keys)
 HORIZON = 24
+WEEK_HOURS = 169
 #: Same hour of the seven days before: all known when the next day is forecast.
 DAILY_LAGS = [24 * day for day in range(1, 8)]
 
@@ -89,6 +92,32 @@ def outages(readings: DataFrame) -> DataFrame:
     )
 
 
+def level_faults(readings: DataFrame) -> DataFrame:
+    """Longest runs of hours whose value is far from the median of the week around them.
+
+    The cleaning job compares a value with two readings on each side and so accepts a plateau
+    of wrong ones.  ``missed_hours`` counts the hours that it does not flag.
+    """
+    hours = R.repair_columns(hourly(readings), HOURLY_SPEC).withColumn("__known", finite_or_null(R.zero_to_null(F.col(R.ORIGINAL))))
+    hours = hours.select(*KEYS, "DateUTC", "__known", R.FLAG, F.expr("timestampdiff(HOUR, timestamp_ntz'1970-01-01', DateUTC)").alias("__hour"))
+    hours = add_wide_median(hours, "__known", "__hour", "__usual", WEEK_HOURS // 2, HOURLY_SPEC)
+    off = hours.where(W.anomaly_flag(F.col("__known"), F.col("__usual"), R.CLEAN_THRESHOLD))
+    count = F.row_number().over(Window.partitionBy(*KEYS).orderBy("__hour"))
+    return (
+        off.withColumn("__run", F.col("__hour") - count)
+        .groupBy(*KEYS, "__run")
+        .agg(
+            F.min("DateUTC").alias("start_utc"),
+            F.max("DateUTC").alias("end_utc"),
+            F.count("*").alias("hours"),
+            F.count_if(~F.col(R.FLAG)).alias("missed_hours"),
+            F.avg("__known").alias("mean_value"),
+            F.avg("__usual").alias("mean_usual"),
+        )
+        .drop("__run")
+    )
+
+
 def monthly_load(hours: DataFrame) -> DataFrame:
     """Energy, mean and peak load per country and month from ``repaired_hours``."""
     load = hours.where("Value IS NOT NULL").groupBy("CountryCode", "DateUTC").agg(F.sum("Value").alias("load"))
@@ -152,6 +181,11 @@ def outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages(_readings(spark, data_dir))
 
 
+def level_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a series runs far off its usual level for the week."""
+    return level_faults(_readings(spark, data_dir))
+
+
 def country_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly energy, mean load and peak hour of every country."""
     return monthly_load(hourly_series(spark, data_dir))
@@ -197,3 +231,14 @@ SELECT CountryCode, CAST(year(DateUTC) AS INTEGER) AS year, CAST(month(DateUTC)
        sum(load) AS energy_mwh, avg(load) AS mean_mw, max(load) AS peak_mw,
        arg_max(DateUTC, (load, -epoch(DateUTC))) AS peak_utc
 FROM loads GROUP BY CountryCode, year(DateUTC), month(DateUTC)"""
+
+LEVEL_FAULT_ROWS_SQL = f"""{_REPAIRED},
+known AS (SELECT *, CASE WHEN isfinite(Original_Value) AND Original_Value <> 0 THEN Original_Value END AS v FROM repaired),
+usual AS (SELECT *, median(v) OVER (PARTITION BY CountryCode, area_code ORDER BY DateUTC
+                                    ROWS BETWEEN 84 PRECEDING AND 84 FOLLOWING) AS m FROM known),
+marked AS (SELECT *, coalesce(abs(v - m) > 0.6 * abs(m), false) AS off_level FROM usual),
+numbered AS (SELECT *, count(*) FILTER (WHERE NOT off_level) OVER (
+                 PARTITION BY CountryCode, area_code ORDER BY DateUTC) AS run FROM marked)
+SELECT CountryCode, area_code, min(DateUTC) AS start_utc, max(DateUTC) AS end_utc, count(*) AS hours,
+       count(*) FILTER (WHERE NOT is_flagged) AS missed_hours, avg(v) AS mean_value, avg(m) AS mean_usual
+FROM numbered WHERE off_level GROUP BY CountryCode, area_code, run"""

@@ -71,3 +71,16 @@ def test_forecast_beats_the_day_before(spark, small_dir, tmp_path):
     both = forecast.join(full, keys).join(before, keys).join(ends.where("n >= 48"), keys[:2])
     model, naive, n = both.agg(F.avg(F.abs(F.col("Load_Forecast") - F.col("Value"))), F.avg(F.abs(F.col("before") - F.col("Value"))), F.count("*")).first()
     assert n > 0 and model <= naive, (model, naive, n)
+
+
+def test_level_faults_equal_reference_sql(spark, odd_dir, duck_odd):
+    faults = H.level_fault_report(spark, odd_dir)
+    assert faults.where("hours > 1 and missed_hours > 0").count() > 0
+    assert_same_rows(faults, duck_odd, H.LEVEL_FAULT_ROWS_SQL, digits=6)
+
+
+def test_plateau_of_wrong_readings_is_one_fault(spark):
+    # Readings made up for the test: a plateau that the five-row median accepts.
+    rows = [(h, at(h), "DE", "DE-1", 30.0 if 100 <= h < 110 else 10.0, at(h), None) for h in range(300)]
+    (fault,) = H.level_faults(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert tuple(fault) == ("DE", "DE-1", at(100), at(109), 10, 10, 30.0, 10.0)
