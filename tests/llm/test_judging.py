@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import pytest
 
+from loadsmith.llm import lm_scores
 from loadsmith.llm.lm_scores import cross_entropy_difference
 from loadsmith.llm.personal_data import as_text, find_personal_data, redact
 from loadsmith.llm.quality_rules import judge_quality, text_statistics
@@ -51,6 +53,34 @@ def test_quality_rules(spark, documents, rng, prose):
     assert judge_quality(docs, labels.limit(0)).count() == len(rows)
 
 
+def two_models(rows, targets):
+    """Scores by dictionaries of words and neighbours."""
+    texts = {i: (t or "").split() for i, t in rows}
+    pairs = {i: list(zip(words, [*words[1:], None])) for i, words in texts.items()}
+    corpus, target = (Counter(x for i in chosen for x in [*texts[i], *pairs[i]]) for chosen in (texts, [i for i in texts if i in targets]))
+    known = {x for x, n in corpus.items() if n >= 2}
+    words, size = sum(len(w) for w in texts.values()), sum(isinstance(x, str) for x in known)
+    share = sum(len(texts[i]) for i in texts if i in targets) / words
+    gain = lambda x, k: math.log(target[x] + k) - math.log(corpus[x] * share + k) if x in known else 0
+    score = {}
+    for i in texts:
+        alone = sum(gain(w, 0.5) for w in texts[i])
+        behind = sum(gain(p, 0.5) for p in pairs[i]) - sum(gain(w, 0.5 * size) for w in texts[i])
+        score[i] = (alone + behind) / 2 / max(len(texts[i]), 1)
+    return score
+
+
+@pytest.mark.parametrize("common, chunk", [(2e-5, 4_000_000), (0.01, 500), (2, 1)])
+def test_scores_equal_two_plain_models(spark, documents, prose, rng, monkeypatch, common, chunk):
+    words = prose(300).split()
+    rows = [(i, " ".join(rng.choices(words[: 50 + i], k=rng.randint(1, 120)))) for i in range(200)] + [(500, None), (501, " ")]
+    targets = spark.createDataFrame([(i,) for i in range(0, 100, 3)] + [(None,), (3,), (9999,)], "doc_id long")
+    monkeypatch.setattr(lm_scores, "COMMON_SHARE", common)
+    monkeypatch.setattr(lm_scores, "CHUNK_CODES", chunk)
+    found = {r.doc_id: r.score for r in cross_entropy_difference(documents(rows), targets).collect()}
+    assert found == pytest.approx(two_models(rows, set(range(0, 100, 3))), abs=1e-12)
+
+
 def test_target_like_texts_score_higher(spark, documents, prose):
     rows = [(i, prose(80) if i % 2 else " ".join(sorted(prose(80).split()))) for i in range(200)] + [(500, None), (501, " ")]
     targets = spark.createDataFrame([(i,) for i in range(1, 100, 2)] + [(None,), (1,)], "doc_id long")
