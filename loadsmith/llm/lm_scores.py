@@ -30,11 +30,11 @@ from loadsmith.sources.tables import table_path
 LEAST_COUNT = 2
 PAIR_WEIGHT = 0.5
 SMOOTHING = 0.5
-#: Codes with at least this share of all words are common: at most 50,000 words and as many pairs.
+#: Codes with at least this share of all words are common: at most 500,000 words and as many pairs.
 #: Their weights go to every task, so that they make no bucket larger than others.
-COMMON_SHARE = 2e-5
+COMMON_SHARE = 2e-6
 #: Codes that a task handles at once, and characters of text per bucket (about 2 million codes).
-CHUNK_CODES = 4_000_000
+CHUNK_CODES = 3_000_000
 BUCKET_CHARS = 6_000_000
 #: Most target ids that are sent to every task instead of joining by id.
 BROADCAST_IDS = 2_000_000
@@ -63,6 +63,16 @@ def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
     return (codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second ones, and so on: sorted codes and small counts shrink well this way."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(column: pa.Array, row: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(column[row].as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _rows(columns: dict[str, list], schema: str) -> pa.RecordBatch:
     types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64()}
     kinds = dict(part.split() for part in schema.split(", "))
@@ -86,9 +96,9 @@ def _count(buckets: int):
         return _rows(
             {
                 "bucket": [int(b) for b in _bucket(codes[edges], buckets)],
-                "codes": [codes[p].tobytes() for p in parts],
-                "n": [n[p].astype(np.int64).tobytes() for p in parts],
-                "target": [target[p].astype(np.int64).tobytes() for p in parts],
+                "codes": [_pack(codes[p]) for p in parts],
+                "n": [_pack(n[p].astype(np.int32)) for p in parts],
+                "target": [_pack(target[p].astype(np.int32)) for p in parts],
             },
             "bucket long, codes binary, n binary, target binary",
         )
@@ -114,7 +124,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bucket, held = None, []
 
     def merged() -> pa.RecordBatch:
-        codes, n, target = (np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*held), (np.uint64, np.int64, np.int64)))
+        codes, n, target = map(np.concatenate, zip(*held))
         order = np.argsort(codes)
         codes = codes[order]
         at = _starts(codes)
@@ -122,15 +132,16 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, known = codes & PAIR == 0, n >= LEAST_COUNT
         sums = {"words": n[word].sum(), "target_words": target[word].sum(), "vocabulary": np.sum(word & known)}
         arrays = {"codes": codes, "n": n, "target": target}
-        return _rows({"bucket": [bucket]} | {k: [int(v)] for k, v in sums.items()} | {k: [v[known].tobytes()] for k, v in arrays.items()}, MODEL)
+        return _rows({"bucket": [bucket]} | {k: [int(v)] for k, v in sums.items()} | {k: [_pack(v[known])] for k, v in arrays.items()}, MODEL)
 
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "codes", "n", "target"))):
-            if row[0] != bucket:
+        for row, here in enumerate(batch.column("bucket").to_pylist()):
+            if here != bucket:
                 if held:
                     yield merged()
-                bucket, held = row[0], []
-            held.append(row[1:])
+                bucket, held = here, []
+            codes, *numbers = (_unpack(batch.column(c), row, kind) for c, kind in (("codes", np.uint64), ("n", np.int32), ("target", np.int32)))
+            held.append((codes, *(x.astype(np.int64) for x in numbers)))
     if held:
         yield merged()
 
@@ -148,13 +159,13 @@ def weights(codes: np.ndarray, n: np.ndarray, target: np.ndarray, words: int, ta
 def _weigh(totals: tuple[int, int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bucket, *arrays in zip(*(batch.column(c).to_pylist() for c in ("bucket", "codes", "n", "target"))):
-                codes, n, target = (np.frombuffer(a, kind) for a, kind in zip(arrays, (np.uint64, np.int64, np.int64)))
+            for row, bucket in enumerate(batch.column("bucket").to_pylist()):
+                codes, n, target = (_unpack(batch.column(c), row, kind) for c, kind in (("codes", np.uint64), ("n", np.int64), ("target", np.int64)))
                 common = n >= COMMON_SHARE * totals[0]
                 w = weights(codes, n, target, *totals)
                 # the rare ones for their bucket, the common ones for every task
                 for kind, chosen in ((0, ~common), (-1, common)):
-                    yield _rows({"bucket": [bucket], "kind": [kind], "chunk": [0], "a": [codes[chosen].tobytes()], "b": [w[chosen].tobytes()], "c": [None]}, PARTS)
+                    yield _rows({"bucket": [bucket], "kind": [kind], "chunk": [0], "a": [_pack(codes[chosen])], "b": [w[chosen].tobytes()], "c": [None]}, PARTS)
 
     return run
 
@@ -186,8 +197,8 @@ def _deal(buckets: int, known: np.ndarray, values: np.ndarray):
                 "bucket": [chunk % buckets, *(int(b) for b in _bucket(codes[edges], buckets))],
                 "kind": [2, *[1] * len(parts)],
                 "chunk": [chunk] * (len(parts) + 1),
-                "a": [np.array([i or 0 for i in ids], np.int64).tobytes(), *(codes[p].tobytes() for p in parts)],
-                "b": [missing.tobytes(), *(of_doc[p].tobytes() for p in parts)],
+                "a": [np.array([i or 0 for i in ids], np.int64).tobytes(), *(_pack(codes[p]) for p in parts)],
+                "b": [missing.tobytes(), *(_pack(of_doc[p]) for p in parts)],
                 "c": [np.array([sizes, sums]).tobytes(), *[None] * len(parts)],
             },
             PARTS,
@@ -215,15 +226,17 @@ def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the codes of documents by the sum of their weights; a bucket's weights come before its codes."""
     at, known, values = None, np.zeros(0, np.uint64), np.zeros(0)
     for batch in batches:
-        for bucket, kind, chunk, a, b, c in zip(*(column.to_pylist() for column in batch.columns)):
+        a, b = batch.column("a"), batch.column("b")
+        for row, (bucket, kind) in enumerate(zip(batch.column("bucket").to_pylist(), batch.column("kind").to_pylist())):
             if kind == 0:
-                at, known, values = bucket, np.frombuffer(a, np.uint64), np.frombuffer(b)
-            elif kind == 1:
-                gain = np.zeros(len(a) // 8) if at != bucket else _look_up(np.frombuffer(a, np.uint64), known, values)[0]
-                docs, place = np.unique(np.frombuffer(b, np.int32), return_inverse=True)
-                a, b = docs.tobytes(), np.bincount(place, gain).tobytes()
-            if kind:
-                yield _rows({"bucket": [bucket], "kind": [kind], "chunk": [chunk], "a": [a], "b": [b], "c": [c]}, PARTS)
+                at, known, values = bucket, _unpack(a, row, np.uint64), np.frombuffer(b[row].as_buffer()).copy()
+            elif kind == 2:
+                yield batch.slice(row, 1)
+            elif at == bucket:
+                gain, found = _look_up(_unpack(a, row, np.uint64), known, values)
+                docs, place = np.unique(_unpack(b, row, np.int32)[found], return_inverse=True)
+                sums = np.bincount(place, gain[found], len(docs))
+                yield _rows({"bucket": [bucket], "kind": [1], "chunk": [batch.column("chunk")[row].as_py()], "a": [docs.tobytes()], "b": [sums.tobytes()], "c": [None]}, PARTS)
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,17 +272,20 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     buckets = max(64, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS)
+    parts = max(64, buckets // 4)
     marked = docs.join(ids, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     counts = marked.mapInArrow(_count(buckets), "bucket long, codes binary, n binary, target binary")
-    counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge, MODEL).write.parquet(f"{folder}/counts")
+    counts.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInArrow(_merge, MODEL).write.parquet(f"{folder}/counts")
     counts = spark.read.schema(MODEL).parquet(f"{folder}/counts")
     totals = tuple(int(x or 0) for x in counts.agg(F.sum("words"), F.sum("target_words"), F.sum("vocabulary")).first())
     model = counts.mapInArrow(_weigh(totals), PARTS)
     common = model.where("kind = -1").select("a", "b").toPandas()
-    known, values = np.frombuffer(b"".join(common.a), np.uint64), np.frombuffer(b"".join(common.b))
+    packed = pa.array(common.a, pa.binary())
+    known = np.concatenate([np.zeros(0, np.uint64), *(_unpack(packed, row, np.uint64) for row in range(len(packed)))])
+    values = np.frombuffer(b"".join(common.b))
     order = np.argsort(known)
-    parts = docs.mapInArrow(_deal(buckets, known[order], values[order]), PARTS).unionByName(model.where("kind = 0"))
-    summed = parts.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(_add_weights, PARTS)
+    dealt = docs.mapInArrow(_deal(buckets, known[order], values[order]), PARTS).unionByName(model.where("kind = 0"))
+    summed = dealt.repartition(parts, "bucket").sortWithinPartitions("bucket", "kind").mapInArrow(_add_weights, PARTS)
     by_chunk = summed.repartition("chunk").sortWithinPartitions("chunk", F.desc("kind"), "bucket")
     return by_chunk.mapInArrow(_sum_up, T.StructType.fromDDL(SCORES))
 
