@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsmith.session import new_run_folder
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 #: Turns of a conversation that are formatted together; longer ones are spread over tasks.
 SEGMENT_TURNS = 256
 #: Turns before a segment that it gets as possible history.
 HISTORY_TURNS = 4
-CONTROL_TOKENS = 5
+COUNTED = "conv_id long, turn long, role string, text string, tokens long"
 WINDOWS = "conv_id long, segment long, window long, text string, n_tokens long, repeated_turns int, loss array<struct<start:int,end:int>>"
 
 
@@ -80,8 +82,8 @@ def _count_tokens(tokenizer_path: str):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = tokenizer.encode_batch([escape(t or "") for t in part.column("text").to_pylist()], add_special_tokens=False)
-                counts = pa.array([len(t.ids) + CONTROL_TOKENS for t in texts], pa.int64())
+                turns = [format_turn(r or "", t or "")[0] for r, t in zip(part.column("role").to_pylist(), part.column("text").to_pylist())]
+                counts = pa.array([len(t.ids) for t in tokenizer.encode_batch(turns, add_special_tokens=False)], pa.int64())
                 yield pa.RecordBatch.from_arrays([*part.columns, counts], [*part.schema.names, "tokens"])
 
     return run
@@ -155,14 +157,20 @@ def chat_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hist
     Only a window of a single turn can exceed the budget.
     """
     counted = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
-    counted = counted.mapInArrow(_count_tokens(tokenizer_path), "conv_id long, turn long, role string, text string, tokens long")
+    counted = counted.mapInArrow(_count_tokens(tokenizer_path), COUNTED)
+    folder = new_run_folder(turns.sparkSession, "chat")
+    counted.write.parquet(f"{folder}/turns")  # tokenized once, read several times
+    counted = turns.sparkSession.read.schema(COUNTED).parquet(f"{folder}/turns")
     order = F.coalesce("turn", F.lit(2**62))
     own = counted.select("conv_id", F.floor(order / SEGMENT_TURNS).cast("long").alias("segment"), F.lit(2).alias("kind"), order.alias("turn"), "role", "text", "tokens")
     last = own.where(F.pmod("turn", F.lit(SEGMENT_TURNS)) >= SEGMENT_TURNS - HISTORY_TURNS)
     context = last.withColumn("segment", F.col("segment") + 1).withColumn("kind", F.lit(1))
     # later segments of long conversations get the system turn that opens the first
-    later = own.where("segment > 0").select("conv_id", "segment").distinct()
-    system = own.where("role = 'system' and turn = 0").withColumn("kind", F.lit(0)).drop("segment").join(later, "conv_id").select(own.columns)
+    opening = own.groupBy("conv_id").agg(F.min("segment").alias("low"))
+    later = own.select("conv_id", "segment").distinct().join(opening, "conv_id").where("segment > low")
+    long = own.join(later.select("conv_id").distinct(), "conv_id", "left_semi")
+    system = long.groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text", "tokens")).alias("s")).where("s.role = 'system'")
+    system = later.join(system, "conv_id").select("conv_id", "segment", F.lit(0).alias("kind"), "s.*")
     rows = own.unionByName(context).unionByName(system).repartition("conv_id", "segment")
     return rows.sortWithinPartitions(*own.columns[:6]).mapInArrow(_windows(budget, history), WINDOWS)
 

@@ -216,9 +216,10 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item."""
-    found = contaminated_documents(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark item.  Rows without an id are told apart by their text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = contaminated_documents(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("__leaking")).distinct()
+    return docs.join(found, key == F.col("__leaking"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ filled sequences is packed again together with the leftovers of other groups.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,14 +32,16 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PUNCTUATION = ".,!?;:\"%$&*#()"
 GROUP_PIECES = 20_000
+#: What may be a special token, and letters whose lower case depends on their neighbours.
+EXCEPTIONS = re.compile("<\\||\u03a3|\u0130")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 @lru_cache(maxsize=1)
-def token_ids(tokenizer_path: str) -> WordCodes:
-    """Token ids of words, kept as long as the Python worker lives.
+def text_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
+    """A function from texts to token ids that keeps those of words as long as the Python worker lives.
 
-    A word is a run without spaces.  Punctuation behind letters is looked up on its own, as
+    Texts with ``EXCEPTIONS`` go through the whole tokenizer.  In all others a word is a run without spaces.  Punctuation behind letters is looked up on its own, as
     the tokenizer never joins the two, and plain words go straight to its merge step.
     """
     from tokenizers import Tokenizer
@@ -50,18 +53,17 @@ def token_ids(tokenizer_path: str) -> WordCodes:
         letters = word.rstrip(PUNCTUATION)
         if letters != word and letters.isalpha():
             return words[letters] + words[word[len(letters) :]]
-        if "<|" in word:  # perhaps a special token
-            return array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         parts = [word] if word.isascii() and word.isalpha() and word.islower() else [p for p, _ in pieces(clean(word))]
         return array("i", [t.id for p in parts for t in merge(p)]).tobytes()
 
     words = WordCodes(ids, limit=700_000)
-    return words
 
+    def encode(text: str) -> bytes:
+        if EXCEPTIONS.search(text):
+            return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return words.join(text.lower().replace("\n", " ").split(" "))
 
-def _lower(text: str) -> str:
-    """Lower case, as the tokenizer makes it; Python alone treats a final capital sigma differently."""
-    return text if "\u03a3" in text else text.lower()
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
@@ -71,14 +73,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = token_ids(tokenizer_path)
+        encode = text_encoder(tokenizer_path)
         end = array("i", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows, ids = [], []
                 part = batch.slice(at, 500)
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = ids_of.join(_lower(text or "").replace("\n", " ").split(" ")) + end
+                    tokens = encode(text or "") + end
                     for piece, start in enumerate(range(0, len(tokens) // 4, capacity)):
                         ids.append(tokens[4 * start : 4 * (start + capacity)])
                         rows.append((doc_id, piece, start, len(ids[-1]) // 4))

@@ -95,9 +95,9 @@ def fit_weights(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndar
         sample.unpersist()
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
-    """``docs`` with the ``score`` from 0 to 1 of each whole text; null texts count as empty."""
-    docs = docs.drop("score")
+def score_toxicity(docs: DataFrame, weights: np.ndarray, intercept: float, name: str = "score") -> DataFrame:
+    """``docs`` with the score from 0 to 1 of each whole text as column ``name``; null texts count as empty."""
+    docs = docs.drop(name)
     used = np.flatnonzero(weights)
     values, flags = weights[used], weights != 0
 
@@ -108,9 +108,9 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, intercept: float) -> Da
                 found = [used[:0], *(b[flags[b]] for b in ngram_buckets(text))]
                 sums.append(intercept + values[np.searchsorted(used, np.unique(np.concatenate(found)))].sum())
             score = 1 / (1 + np.exp(-np.clip(np.array(sums, float), -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
@@ -125,7 +125,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that score 0.5 or more."""
-    return score_toxicity(docs, *fit_on_labels(docs, labels)).where("score < 0.5").select(*docs.columns)
+    return score_toxicity(docs, *fit_on_labels(docs, labels), "__toxicity").where("__toxicity < 0.5").select(*docs.columns)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

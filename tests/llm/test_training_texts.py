@@ -18,7 +18,7 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(documents, prose):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
-    rows = [(0, None), (1, ""), (2, "It's 12 o'clock\tnow and then!?\r\nÉcole é"), (3, prose(9000)), (4, "x" * 5000)]
+    rows = [(0, None), (1, ""), (2, "It's 12 o'clock\tnow and then!?\r\nÉcole é"), (3, prose(9000)), (4, "x" * 5000), (61, "<|ENDOFTEXT|> x <|endoftext|>y <| ΟΔΟΣ İI\u0307 Σ")]
     rows += [(i, prose(i * 7)) for i in range(5, 60)]
     pieces = defaultdict(list)
     filled = defaultdict(list)
@@ -64,3 +64,20 @@ def test_turns_and_loss_survive_formatting(spark, prose):
         assert got[conv] == own
         assert learned[conv] == [text for role, text in own if role == "assistant"]
     assert chat.formatted_conversations(turns.limit(0), TOKENIZERS).count() == 0
+
+
+def test_windows_keep_their_budget_and_their_system_turn(spark, prose):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    # Made-up conversations whose turns are numbered from 1 and from 300.
+    turns = [(c, start + i, "system" if i == 0 else ("user", "assistant")[i % 2], prose(6)) for c, start in ((1, 1), (2, 300)) for i in range(600)]
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), os.path.join(TOKENIZERS, "byte_bpe_50k.json"), budget=700, history=100).collect()
+    systems = {c: text for c, _, role, text in turns if role == "system"}
+    for w in windows:
+        assert len(tokenizer.encode(w.text, add_special_tokens=False).ids) == w.n_tokens <= 700
+        assert [t for r, t in chat.read_turns(w.text) if r == "system"] == [systems[w.conv_id]]
+    ordered = sorted(windows, key=lambda w: (w.conv_id, w.segment, w.window))
+    fresh = [(w.conv_id, *turn) for w in ordered for turn in chat.read_turns(w.text)[w.repeated_turns :]]
+    assert fresh == [(c, role, text) for c, _, role, text in turns]
