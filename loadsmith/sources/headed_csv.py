@@ -55,7 +55,7 @@ def headed_records(spark: SparkSession, path: str, sep: str = ",", position: str
         raise ValueError(f"the files of {path} have {'different headers' if headers else 'no header'}")
     # a header that ends in a carriage return marks a file whose lines all do
     end = "\r" if headers[0].endswith("\r") else ""
-    header = headers[0].removeprefix("﻿").removesuffix(end)
+    header = headers[0].removeprefix("\ufeff").removesuffix(end)
     names = spark.range(1).select(F.transform(raw_fields(F.lit(header), sep), unquote).alias("n")).first()["n"]
     lacking = [c for c in REQUIRED if c not in names]
     if lacking:

@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from loadsmith.plans.extracts import NUMBERED_SCHEMA
+from loadsmith.sources.csv_lines import split_csv_fields
 from loadsmith.sources.csv_records import read_csv_records
 from loadsmith.sources.headed_csv import read_headed_csv, read_sound_records
 from loadsmith.sources.tables import READINGS_SCHEMA
@@ -45,7 +46,7 @@ def small_splits(spark):
 @pytest.mark.parametrize("seed", range(2))
 def test_records_equal_those_of_one_reader(spark, small_splits, seed):
     rng = random.Random(seed)
-    pieces = ["a", 'say "so"', "\n", "\n\n", ",", '"', "\r\n", "ü \x85", "", " ", '""\n', "long " * 30]
+    pieces = ["a", 'say "so"', "\n", "\n\n", ",", '"', "\r\n", "ü\u2028\x85", "", " ", '""\n', "long " * 30]
     files = [[["".join(rng.choices(pieces, k=rng.randint(0, 4))), str(i), rng.choice(pieces)] for i in range(rng.choice([1, 30]))] for _ in range(3)]
     found = read_csv_records(spark, write_files(*map(as_csv, files), "\n\n")).collect()
     assert len(found) == sum(map(len, files))
@@ -85,3 +86,8 @@ def test_bad_records_fail_the_job_or_are_set_aside(spark, record):
     assert [r.Value for r in sound.collect()] == [5.0]
     reason = "DateUTC" if "-13-" in record else "Value" if "MW" in record else "fields"
     assert [(r.position, r.reason, r.record) for r in bad.collect()] == [(1, reason, record)]
+
+
+def test_quoted_fields_of_text_lines_keep_every_character(spark):
+    lines = spark.createDataFrame([('"a\u2028b, ""c""\x85\r",x\u2028',)], "line string")
+    assert tuple(split_csv_fields(lines, ("one", "two")).first()) == ('a\u2028b, "c"\x85\r', "x\u2028")
