@@ -94,6 +94,17 @@ def _halos(x: DataFrame, spec: SeriesSpec, blocks: DataFrame, reach: int) -> Dat
     return halos.withColumn(HALO, F.lit(True)).select(*cols, HALO)
 
 
+def with_series_rows(df: DataFrame, spec: SeriesSpec, name: str, block_hours: int = DEFAULT_BLOCK_HOURS) -> DataFrame:
+    """Add ``name``: the row's number in its series from 0, and 0 for rows outside any series."""
+    inside = df.where(spec.in_series()).withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
+    blocks = inside.groupBy(*spec.keys, BLOCK).agg(F.count(F.lit(1)).alias(_N))
+    so_far = _series_blocks(spec).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*spec.keys, BLOCK, F.coalesce(F.sum(_N).over(so_far), F.lit(0)).alias(_OFFSET))
+    numbered = inside.withColumn(_I, F.row_number().over(_block_window(spec)) - 1).join(offsets, [*spec.keys, BLOCK])
+    outside = df.where(~spec.in_series()).withColumn(name, F.lit(0).cast("long"))
+    return numbered.withColumn(name, F.col(_I) + F.col(_OFFSET)).select(*df.columns, name).unionByName(outside)
+
+
 def repair_columns_blocked(
     df: DataFrame,
     spec: SeriesSpec = DEFAULT_SPEC,

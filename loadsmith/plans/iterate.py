@@ -5,34 +5,46 @@ medians, so a second pass can flag more.  ``clean_until_stable`` applies the
 same repair to its own output until a pass changes no value (two missing
 values count as equal), or up to ``max_passes``.
 
-Series are independent and the repair is deterministic, so a series that a
-pass leaves unchanged stays unchanged in every later pass.  Each pass
-therefore runs only on the series the previous pass still changed: finished
-series are appended to a table in the run folder, and the still-active rows
-are checkpointed, which also cuts the lineage between passes.  The per-series
-"changed" flag is a window over the same partitioning as the repair, so a
-pass costs no extra shuffle, and the checkpoint keeps the partitioning for
-the next pass.  For series too long for one task the passes run per time
-block, and the per-series flag comes from a small aggregate joined back.
+Each pass reads only the neighbourhoods that the one before can have unsettled.
+A row is blanked because of the two rows on either side.  Where a pass blanked
+none of them, they are the same in the next one, which therefore keeps the row.
+So blanked rows spread by at most two rows a pass, and all rows further away
+than the remaining passes reach are final.  Series are cut into cells of
+``CELL_ROWS`` rows; neighbouring cells with unsettled rows form a stretch, which
+the repair treats as a series of its own.  A stretch ends in rows that are
+known to stay: they anchor its gaps, and what the repair makes of its two
+outermost rows, whose neighbours are missing, is ignored.
+
+Final rows are appended to a table in the run folder, and the rows of each pass
+are checkpointed, which cuts the lineage between passes.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsmith.operators import repair as R
+from loadsmith.operators.blocked import with_series_rows
 from loadsmith.operators.strategy import choose, repair_columns_at_scale
 from loadsmith.session import checkpoint_root, new_run_folder
 from loadsmith.sources.tables import read_readings, table_path
-from loadsmith.spec import DEFAULT_SPEC, SALT, SeriesSpec
+from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 20
-_SERIES_CHANGED = "__series_changed"
+CELL_ROWS = 64
+#: Rows on either side that decide whether a row is blanked.
+_HALF = R.MEDIAN_WINDOW // 2
+
+_ROW = "__row"
+_CELL = "__cell"
+_STRETCH = "__stretch"
+_LAST_CELL = "__last_cell"
+_BLANKED = "__blanked"
 
 
 def clean_until_stable_table(
@@ -47,41 +59,68 @@ def clean_until_stable_table(
     checkpoint_root(spark)
     cols = df.columns
     done_path = f"{work_dir}/finished"
-    blocked = choose(df, spec) == "blocked"
-    active = df if blocked else spec.with_salt(df)
-    passes = 0
-    wrote_done = False
-    while True:
+    strategy = choose(df, spec)
+    if strategy == "blocked":
+        numbered = with_series_rows(df, spec, _ROW)
+    else:
+        numbered = spec.with_salt(df).withColumn(_ROW, F.row_number().over(spec.window()) - 1)
+    repaired = repair_columns_at_scale(numbered, spec, threshold, strategy=strategy)
+    current = _settle(repaired, cols, spec, F.lit(False))
+    passes = 1
+    while passes < max_passes and _changes(current, passes):
+        reach = _HALF * (max_passes - passes) + 2 * _HALF + 1
+        stretches = _stretches(current.where(_BLANKED), spec, reach)
+        placed = current.select(*cols, _ROW, _cell(F.col(_ROW)).alias(_CELL))
+        on = [*spec.keys, _CELL]
+        placed.join(stretches, on, "left_anti").select(*cols).write.mode("append").parquet(done_path)
+
+        within = SeriesSpec((*spec.keys, _STRETCH), spec.time, spec.value, spec.tiebreak)
+        repaired = repair_columns_at_scale(placed.join(stretches, on), within, threshold)
+        # A stretch reaches far enough from blanked rows that its outermost rows stay, unless the series starts there.
+        before = (F.col(_STRETCH) > 0) & (F.col(_ROW) < F.col(_STRETCH) * CELL_ROWS + _HALF)
+        after = F.col(_ROW) >= (F.col(_LAST_CELL) + 1) * CELL_ROWS - _HALF
+        current = _settle(repaired, cols, spec, before | after)
         passes += 1
-        if blocked:
-            flagged = _blocked_pass(active.select(*cols), spec, threshold).withColumn(SALT, spec.salt())
-        else:
-            repaired = R.repair_columns(active, spec, threshold)
-            flagged = repaired.withColumn(
-                _SERIES_CHANGED, F.max(F.col(R.CHANGED).cast("int")).over(spec.series_window()) == 1
-            )
-        current = flagged.select(*cols, SALT, R.CHANGED, _SERIES_CHANGED).checkpoint(eager=True)
-        changed = current.agg(F.count_if(F.col(R.CHANGED)).alias("n")).first()["n"]
-        log.info("pass %d changed %d rows", passes, changed)
-        if changed == 0 or passes >= max_passes:
-            break
-        finished = current.where(~F.col(_SERIES_CHANGED)).select(*cols)
-        finished.write.mode("append").parquet(done_path)
-        wrote_done = True
-        active = current.where(F.col(_SERIES_CHANGED)).select(*cols, SALT)
     last = current.select(*cols)
-    result = last.unionByName(spark.read.parquet(done_path)) if wrote_done else last
+    result = last.unionByName(spark.read.schema(last.schema).parquet(done_path)) if passes > 1 else last
     return result.withColumn("passes", F.lit(passes).cast("int")), passes
 
 
-def _blocked_pass(active: DataFrame, spec: SeriesSpec, threshold: float) -> DataFrame:
-    """One pass per time block; a series' "changed" flag comes from a
-    one-row-per-series aggregate instead of a window over the whole series."""
-    repaired = repair_columns_at_scale(active, spec, threshold, strategy="blocked")
-    per_series = repaired.groupBy(*spec.keys).agg(F.max(F.col(R.CHANGED)).alias("__any"))
-    joined = repaired.join(per_series, list(spec.keys), "left")
-    # Rows without a key form no series: their own change decides.
-    return joined.withColumn(_SERIES_CHANGED, F.coalesce(F.col("__any"), F.col(R.CHANGED))).drop("__any")
+def _cell(row):
+    return F.floor(row / CELL_ROWS).cast("long")
+
+
+def _settle(repaired: DataFrame, cols: list[str], spec: SeriesSpec, keep) -> DataFrame:
+    """The rows after a pass, and which it blanked; rows with ``keep`` have their old value.
+
+    A value that is missing after a pass has no known one in its series and stays so.
+    """
+    blanked = R.zero_to_null(F.col(R.ORIGINAL)).isNull() | F.col(R.FLAG)
+    value = F.when(keep, F.col(R.ORIGINAL)).otherwise(F.col(spec.value))
+    return repaired.select(
+        *(value.alias(c) if c == spec.value else F.col(c) for c in cols),
+        _ROW,
+        (~keep & blanked & F.col(spec.value).isNotNull()).alias(_BLANKED),
+        (~keep & F.col(R.CHANGED)).alias(R.CHANGED),
+    ).checkpoint(eager=True)
+
+
+def _changes(current: DataFrame, passes: int) -> int:
+    read, changed = current.agg(F.count("*"), F.count_if(R.CHANGED)).first()
+    log.info("pass %d read %d rows and changed %d", passes, read, changed)
+    return changed
+
+
+def _stretches(blanked: DataFrame, spec: SeriesSpec, reach: int) -> DataFrame:
+    """Cells within ``reach`` rows of a blanked row, with the first and last cell of their stretch."""
+    row = F.col(_ROW)
+    near = F.sequence(_cell(F.greatest(row - reach, F.lit(0))), _cell(row + reach))
+    cells = blanked.select(*spec.keys, F.explode(near).alias(_CELL)).distinct()
+    run = F.col(_CELL) - F.row_number().over(Window.partitionBy(*spec.keys).orderBy(_CELL))
+    whole = Window.partitionBy(*spec.keys, "__run")
+    return cells.withColumn("__run", run).select(
+        *spec.keys, _CELL, F.min(_CELL).over(whole).alias(_STRETCH), F.max(_CELL).over(whole).alias(_LAST_CELL)
+    )
 
 
 def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
