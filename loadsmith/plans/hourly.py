@@ -211,9 +211,9 @@ spans AS (SELECT CountryCode, area_code,
 hours AS (SELECT s.CountryCode, s.area_code, s.DateUTC, k.Value, k.DateUTC IS NULL AS is_absent
           FROM spans s LEFT JOIN kept k USING (CountryCode, area_code, DateUTC))"""
 
-_REPAIRED = f"WITH {_HOURS.lstrip()}, {S.repair_ctes('SELECT * FROM hours', 0.60, 'DateUTC').lstrip()}"
+REPAIRED_HOURS = f"WITH {_HOURS.lstrip()}, {S.repair_ctes('SELECT * FROM hours', 0.60, 'DateUTC').lstrip()}"
 
-HOURLY_SERIES_SQL = f"""{_REPAIRED}
+HOURLY_SERIES_SQL = f"""{REPAIRED_HOURS}
 SELECT CountryCode, area_code, DateUTC, Original_Value, Value, is_absent FROM repaired"""
 
 OUTAGE_REPORT_SQL = f"""WITH {_HOURS.lstrip()},
@@ -225,14 +225,14 @@ SELECT CountryCode, area_code, min(DateUTC) AS start_utc, max(DateUTC) AS end_ut
 FROM numbered WHERE dark GROUP BY CountryCode, area_code, run"""
 
 
-COUNTRY_MONTHS_SQL = f"""{_REPAIRED},
+COUNTRY_MONTHS_SQL = f"""{REPAIRED_HOURS},
 loads AS (SELECT CountryCode, DateUTC, sum(Value) AS load FROM repaired WHERE Value IS NOT NULL GROUP BY ALL)
 SELECT CountryCode, CAST(year(DateUTC) AS INTEGER) AS year, CAST(month(DateUTC) AS INTEGER) AS month, count(*) AS hours,
        sum(load) AS energy_mwh, avg(load) AS mean_mw, max(load) AS peak_mw,
        arg_max(DateUTC, (load, -epoch(DateUTC))) AS peak_utc
 FROM loads GROUP BY CountryCode, year(DateUTC), month(DateUTC)"""
 
-LEVEL_FAULT_ROWS_SQL = f"""{_REPAIRED},
+LEVEL_FAULT_ROWS_SQL = f"""{REPAIRED_HOURS},
 known AS (SELECT *, CASE WHEN isfinite(Original_Value) AND Original_Value <> 0 THEN Original_Value END AS v FROM repaired),
 usual AS (SELECT *, median(v) OVER (PARTITION BY CountryCode, area_code ORDER BY DateUTC
                                     ROWS BETWEEN 84 PRECEDING AND 84 FOLLOWING) AS m FROM known),

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("load_readings", "load_cleaned", "load_export", "load_csv_lines")
+TABLES = ("load_readings", "load_history", "load_cleaned", "load_export", "load_csv_lines")
 
 
 def duckdb_connection(folder: str):
