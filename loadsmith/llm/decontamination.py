@@ -21,8 +21,10 @@ from loadsmith.llm.words import WordCodes
 from loadsmith.sources.tables import table_path
 
 SEED_WORDS = 3
-#: Shorter items are too common as phrases to be looked for.
-LEAST_WORDS = 8
+#: Shorter items count only as exact runs of words: half of so few are a common phrase.
+EDITED_WORDS = 8
+#: Still shorter ones are phrases themselves and count only where they are the whole text.
+RUN_WORDS = 5
 #: Longer items are cut, so that an alignment stays small.
 PASSAGE_WORDS = 200
 #: Share of the score of an exact copy from which a document counts as contaminated.
@@ -40,7 +42,9 @@ class Items:
     """Passages of one block of items as word numbers, with the places of every n-gram."""
 
     vocabulary: dict[str, int]
+    whole: dict[bytes, list[int]]  # items by their words, where these must be a document's only ones
     item_ids: list[int]
+    least_score: np.ndarray
     words: np.ndarray  # of all passages, one after another
     bounds: np.ndarray  # where each passage starts in ``words``, and the end
     seeds: np.ndarray  # sorted n-gram codes
@@ -66,15 +70,20 @@ def _seed_codes(words: np.ndarray, size: int) -> np.ndarray:
 
 def index_items(rows: list[tuple[int, str]]) -> Items:
     vocabulary: dict[str, int] = {}
-    ids, passages = [], []
+    whole: dict[bytes, list[int]] = {}
+    ids, passages, least = [], [], []
     for item_id, text in rows:
         words = _words(text)
-        if len(words) < LEAST_WORDS:
+        if not words:
             continue
         numbers = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], np.int64)
+        if len(words) < RUN_WORDS:
+            whole.setdefault(numbers.tobytes(), []).append(item_id)
+            continue
         for part in np.array_split(numbers, -(-len(numbers) // PASSAGE_WORDS)):
             ids.append(item_id)
             passages.append(part)
+            least.append(LEAST_SCORE if len(words) >= EDITED_WORDS else 1)
     codes = [_seed_codes(part, len(vocabulary) + 1) for part in passages]
     lengths = [len(c) for c in codes]
     every = np.concatenate([*codes, np.zeros(0, np.int64)])
@@ -84,7 +93,8 @@ def index_items(rows: list[tuple[int, str]]) -> Items:
     seeds, first_place = np.unique(every[order], return_index=True)
     bounds = np.cumsum([0, *map(len, passages)])
     words = np.concatenate([*passages, np.zeros(0, np.int64)])
-    return Items(vocabulary, ids, words, bounds, seeds, np.r_[first_place, len(every)], passage[order], position[order])
+    first_place = np.r_[first_place, len(every)]
+    return Items(vocabulary, whole, ids, np.array(least), words, bounds, seeds, first_place, passage[order], position[order])
 
 
 def _document_words(items: Items):
@@ -152,12 +162,14 @@ def _can_align(words: np.ndarray, items: Items, passage: np.ndarray, start: np.n
         word = items.words[_ranges(first, length)] * len(words)
         next_place = np.searchsorted(sorted_places, word + np.repeat(start[part], length))
         held = np.r_[sorted_places, np.iinfo(np.int64).max][next_place] < word + np.repeat(end[part], length)
-        enough[part] = np.add.reduceat(held.astype(np.int64), np.cumsum(length) - length) >= LEAST_SCORE * length
+        enough[part] = np.add.reduceat(held.astype(np.int64), np.cumsum(length) - length) >= items.least_score[passage[part]] * length
     return enough
 
 
 def aligned_items(words: np.ndarray, items: Items) -> dict[int, float]:
     """Items with a passage that aligns well with a document, and their best score."""
+    if len(words) < RUN_WORDS or not items.item_ids:
+        return dict.fromkeys(items.whole.get(words.tobytes(), ()), 1.0)
     found: dict[int, float] = {}
     passage, start, end = _windows(words, items)
     some = _can_align(words, items, passage, start, end)
@@ -171,7 +183,7 @@ def aligned_items(words: np.ndarray, items: Items) -> dict[int, float]:
         item = items.item_ids[p]
         if found.get(item, 0) < 1:
             score = alignment_score(items.words[items.bounds[p] : items.bounds[p + 1]], words[low:high])
-            if score >= LEAST_SCORE:
+            if score >= items.least_score[p]:
                 found[item] = max(found.get(item, 0), score)
     return found
 
@@ -181,7 +193,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
     are ignored.  Equal items count as the one with the smallest id.  Null texts and items
-    of fewer than eight words match nothing.  The score is 1 for an exact copy.
+    without words match nothing.  The score is 1 for an exact copy.  Items of five to seven words
+    are found as exact copies only, and those of fewer only where a document says nothing else.
     Items are searched in blocks of bounded size, each against all documents.
     """
     spark = docs.sparkSession
@@ -193,7 +206,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = unique.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").orderBy("item_id").collect()
         items = index_items([tuple(r) for r in rows])
-        if items.item_ids:
+        if items.vocabulary:
             result = result.unionByName(_search(docs, items))
     return result
 
