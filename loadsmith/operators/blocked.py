@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from loadsmith.functions.tokens import finite_or_null, nan_to_null
 from loadsmith.operators import repair as R
 from loadsmith.operators import windows as W
+from loadsmith.operators.fill import filled_value
 from loadsmith.operators.wide_median import NARROW_ROWS
 from loadsmith.session import checkpoint_root
 from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
@@ -52,6 +53,9 @@ _LAST = "__last"
 _OFFSET = "__offset"
 _PREV = "__carry_prev"
 _NEXT = "__carry_next"
+_POS = "__pos"
+_LEFT = "__left"
+_RIGHT = "__right"
 
 
 def block_of(time_col: Column, block_hours: int) -> Column:
@@ -105,6 +109,59 @@ def with_series_rows(df: DataFrame, spec: SeriesSpec, name: str, block_hours: in
     return numbered.withColumn(name, F.col(_I) + F.col(_OFFSET)).select(*df.columns, name).unionByName(outside)
 
 
+def _with_anchors(own: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Add each row's position in its series and the known values next to it, in whichever block they are.
+
+    ``own`` has the row's number in its block and the value, null where it is to be filled.
+    """
+    # Materialised once in the reliable checkpoint folder: both the per-block
+    # summary and the fill read these rows, which keep their block
+    # partitioning and order, instead of recomputing the shuffle twice.
+    checkpoint_root(own.sparkSession)
+    own = own.checkpoint(eager=True)
+
+    # Per-block summary: size, first and last known value; carried across blocks.
+    known_i = F.when(F.col(_MASKED).isNotNull(), F.col(_I))
+    pair = F.struct(F.col(_I).alias("p"), F.col(_MASKED).alias("v"))
+    summary = own.groupBy(*spec.keys, BLOCK).agg(
+        F.count(F.lit(1)).alias(_N),
+        F.min_by(pair, known_i).alias(_FIRST),
+        F.max_by(pair, known_i).alias(_LAST),
+    )
+    sb = _series_blocks(spec)
+    before = sb.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn(_OFFSET, F.coalesce(F.sum(_N).over(before), F.lit(0)).cast("long"))
+
+    def globalise(a: str) -> Column:
+        return F.when(
+            F.col(a).isNotNull(), F.struct((F.col(a)["p"] + F.col(_OFFSET)).alias("p"), F.col(a)["v"].alias("v"))
+        )
+
+    summary = summary.withColumn(_FIRST, globalise(_FIRST)).withColumn(_LAST, globalise(_LAST))
+    summary = summary.withColumn(_PREV, F.last(_LAST, ignorenulls=True).over(before)).withColumn(
+        _NEXT, F.expr(f"lead(`{_FIRST}`) IGNORE NULLS").over(sb)
+    )
+    carried = summary.select(*spec.keys, BLOCK, _OFFSET, _PREV, _NEXT)
+    joined = own.join(carried, [*spec.keys, BLOCK], "inner")
+
+    wb = _block_window(spec)
+    placed = joined.withColumn(_POS, F.col(_I) + F.col(_OFFSET)).withColumn(_A, W.anchor(F.col(_POS), F.col(_MASKED)))
+    placed = placed.withColumn(_LEFT, F.coalesce(W.previous_anchor(F.col(_A), wb), F.col(_PREV)))
+    return placed.withColumn(_RIGHT, F.coalesce(W.next_anchor(_A, wb), F.col(_NEXT)))
+
+
+def fill_blocked(
+    df: DataFrame, method: str, spec: SeriesSpec = DEFAULT_SPEC, output: str = "Value_filled", block_hours: int = DEFAULT_BLOCK_HOURS
+) -> DataFrame:
+    """Same columns and values as ``fill``, computed per time block."""
+    df = df.withColumn(spec.value, nan_to_null(F.col(spec.value)))
+    inside = df.where(spec.in_series()).withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
+    own = inside.withColumn(_MASKED, F.col(spec.value)).withColumn(_I, F.row_number().over(_block_window(spec)) - 1)
+    filled = filled_value(method, F.col(_MASKED), F.col(_POS), F.col(_LEFT), F.col(_RIGHT))
+    result = _with_anchors(own, spec).select(*df.columns, filled.alias(output))
+    return result.unionByName(df.where(~spec.in_series()).withColumn(output, F.lit(None).cast("double")))
+
+
 def repair_columns_blocked(
     df: DataFrame,
     spec: SeriesSpec = DEFAULT_SPEC,
@@ -150,42 +207,9 @@ def repair_columns_blocked(
         .withColumn(_MASKED, F.when(~F.col(R.FLAG), F.col(_V0)))
         .withColumn(_I, F.row_number().over(wb) - 1)
     )
-    # Materialised once in the reliable checkpoint folder: both the per-block
-    # summary and the fill read these rows, which keep their block
-    # partitioning and order, instead of recomputing the shuffle twice.
-    checkpoint_root(df.sparkSession)
-    own = own.checkpoint(eager=True)
-
-    # Per-block summary: size, first and last known value; carried across blocks.
-    known_i = F.when(F.col(_MASKED).isNotNull(), F.col(_I))
-    pair = F.struct(F.col(_I).alias("p"), F.col(_MASKED).alias("v"))
-    summary = own.groupBy(*spec.keys, BLOCK).agg(
-        F.count(F.lit(1)).alias(_N),
-        F.min_by(pair, known_i).alias(_FIRST),
-        F.max_by(pair, known_i).alias(_LAST),
-    )
-    sb = _series_blocks(spec)
-    before = sb.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn(_OFFSET, F.coalesce(F.sum(_N).over(before), F.lit(0)).cast("long"))
-
-    def globalise(a: str) -> Column:
-        return F.when(
-            F.col(a).isNotNull(), F.struct((F.col(a)["p"] + F.col(_OFFSET)).alias("p"), F.col(a)["v"].alias("v"))
-        )
-
-    summary = summary.withColumn(_FIRST, globalise(_FIRST)).withColumn(_LAST, globalise(_LAST))
-    summary = summary.withColumn(_PREV, F.last(_LAST, ignorenulls=True).over(before)).withColumn(
-        _NEXT, F.expr(f"lead(`{_FIRST}`) IGNORE NULLS").over(sb)
-    )
-    carried = summary.select(*spec.keys, BLOCK, _OFFSET, _PREV, _NEXT)
-    joined = own.join(carried, [*spec.keys, BLOCK], "inner")
-
-    pos = F.col(_I) + F.col(_OFFSET)
-    filled = joined.withColumn(_A, W.anchor(pos, F.col(_MASKED)))
-    filled = filled.withColumn("__left", F.coalesce(W.previous_anchor(F.col(_A), wb), F.col(_PREV)))
-    filled = filled.withColumn("__right", F.coalesce(W.next_anchor(_A, wb), F.col(_NEXT)))
+    filled = _with_anchors(own, spec)
     filled = filled.withColumn(
-        spec.value, R.fill_expression(F.col(_MASKED), pos, F.col("__left"), F.col("__right"))
+        spec.value, R.fill_expression(F.col(_MASKED), F.col(_POS), F.col(_LEFT), F.col(_RIGHT))
     )
     result = filled.select(*cols, R.ORIGINAL, R.MEDIAN, R.DEVIATION, R.FLAG)
     both = result.unionByName(outside.select(*cols, R.ORIGINAL, R.MEDIAN, R.DEVIATION, R.FLAG))

@@ -9,7 +9,7 @@ All run in linear time on one series window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsmith.functions.tokens import nan_to_null
@@ -24,6 +24,18 @@ _L = "__left"
 _R = "__right"
 
 
+def filled_value(method: str, known: Column, position: Column, left: Column, right: Column) -> Column:
+    """The value of a row from its own and the nearest known ones on either side."""
+    if method not in METHODS:
+        raise ValueError(f"unknown fill method {method!r}; expected one of {METHODS}")
+    if method == "backward":
+        return F.coalesce(known, right["v"])
+    if method == "forward":
+        return F.coalesce(known, left["v"])
+    line = W.interpolate_between(position, left, right)
+    return F.coalesce(known, line, left["v"]) if method == "linear" else F.coalesce(known, line, right["v"], left["v"])
+
+
 def fill(
     df: DataFrame,
     method: str = "gaps",
@@ -35,28 +47,13 @@ def fill(
     The value column itself has NaN turned into null; zeros are values here.
     Rows outside any series get null.
     """
-    if method not in METHODS:
-        raise ValueError(f"unknown fill method {method!r}; expected one of {METHODS}")
     w = spec.window()
     v = F.col(spec.value)
     keep_salt = SALT in df.columns
     x = spec.with_salt(df).withColumn(spec.value, nan_to_null(v)).withColumn(_P, F.row_number().over(w))
     x = x.withColumn(_A, F.when(spec.in_series(), W.anchor(F.col(_P), F.col(spec.value))))
-    need_left = method in ("linear", "forward", "gaps")
-    need_right = method in ("linear", "backward", "gaps")
-    if need_left:
-        x = x.withColumn(_L, W.previous_anchor(F.col(_A), w))
-    if need_right:
-        x = x.withColumn(_R, W.next_anchor(_A, w))
-    left, right, pos = F.col(_L), F.col(_R), F.col(_P)
+    x = x.withColumn(_L, W.previous_anchor(F.col(_A), w)).withColumn(_R, W.next_anchor(_A, w))
     known = F.when(spec.in_series(), F.col(spec.value))
-    if method == "linear":
-        filled = F.coalesce(known, W.interpolate_between(pos, left, right), left["v"])
-    elif method == "backward":
-        filled = F.coalesce(known, right["v"])
-    elif method == "forward":
-        filled = F.coalesce(known, left["v"])
-    else:
-        filled = F.coalesce(known, W.interpolate_between(pos, left, right), right["v"], left["v"])
-    helpers = [_P, _A] + ([] if keep_salt else [SALT]) + ([_L] if need_left else []) + ([_R] if need_right else [])
+    filled = filled_value(method, known, F.col(_P), F.col(_L), F.col(_R))
+    helpers = [_P, _A, _L, _R] + ([] if keep_salt else [SALT])
     return x.withColumn(output, filled).drop(*helpers)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadsmith.operators import blocked as B
 from loadsmith.operators import features as FT
 from loadsmith.operators import repair as R
+from loadsmith.operators.fill import fill
 from loadsmith.spec import DEFAULT_SPEC, SeriesSpec
 
 MAX_SERIES_ROWS_CONF = "spark.loadsmith.maxSeriesRows"
@@ -70,6 +71,22 @@ def repair_columns_at_scale(
     return R.repair_columns(df, spec, threshold, window)
 
 
+def masked_values_at_scale(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, threshold: float = R.CLEAN_THRESHOLD) -> DataFrame:
+    """``masked_values`` with the execution strategy chosen for the data."""
+    if choose(df, spec) == "series":
+        return R.masked_values(df, spec, threshold)
+    repaired = B.repair_columns_blocked(df, spec, threshold, block_hours=_block_hours(df))
+    known = F.when(spec.in_series() & ~F.col(R.FLAG), R.zero_to_null(F.col(R.ORIGINAL)))
+    return repaired.withColumn(spec.value, known).select(*df.columns)
+
+
+def fill_at_scale(df: DataFrame, method: str = "gaps", spec: SeriesSpec = DEFAULT_SPEC, output: str = "Value_filled") -> DataFrame:
+    """``fill`` with the execution strategy chosen for the data."""
+    if choose(df, spec) == "series":
+        return fill(df, method, spec, output)
+    return B.fill_blocked(df, method, spec, output, _block_hours(df))
+
+
 def add_history_at_scale(
     df: DataFrame,
     spec: SeriesSpec = DEFAULT_SPEC,

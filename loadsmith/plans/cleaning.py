@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from loadsmith.functions.calendar import add_year
 from loadsmith.functions.parsing import parse_iso_ts
 from loadsmith.operators import repair as R
-from loadsmith.operators.fill import fill
 from loadsmith.operators.ordering import sort_keys
-from loadsmith.operators.strategy import choose, repair_columns_at_scale
+from loadsmith.operators.strategy import choose, fill_at_scale, masked_values_at_scale, repair_columns_at_scale
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
 from loadsmith.sources.sinks import read_csv_back, write_csv
@@ -219,7 +218,7 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gapped series: zeros, NaN and flagged readings blanked, rows kept."""
-    return R.masked_values(_readings(spark, data_dir)).select(*POINT_COLUMNS, "Value")
+    return masked_values_at_scale(_readings(spark, data_dir)).select(*POINT_COLUMNS, "Value")
 
 
 def zero_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +237,7 @@ def calendar_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return fill(_readings(spark, data_dir), method).select(*POINT_COLUMNS, "Value", "Value_filled")
+    return fill_at_scale(_readings(spark, data_dir), method).select(*POINT_COLUMNS, "Value", "Value_filled")
 
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ JOBS = [
     (cleaning.clean_summary, cleaning.CLEAN_SUMMARY_SQL),
     (cleaning.repair_counts_by_series, cleaning.REPAIR_COUNTS_BY_SERIES_SQL),
     (cleaning.clean_series, cleaning.CLEAN_SERIES_SQL),
+    (cleaning.mask_anomalies, cleaning.MASK_ANOMALIES_SQL),
+    (cleaning.interpolate_linear, cleaning.INTERPOLATE_LINEAR_SQL),
+    (cleaning.backward_fill, cleaning.BACKWARD_FILL_SQL),
+    (cleaning.forward_fill, cleaning.FORWARD_FILL_SQL),
+    (cleaning.fill_gaps, cleaning.FILL_GAPS_SQL),
     (audit.change_report, audit.CHANGE_REPORT_SQL),
     (features.feature_columns, features.FEATURE_COLUMNS_SQL),
     (features.feature_columns_leak_free, features.FEATURE_COLUMNS_LEAK_FREE_SQL),
