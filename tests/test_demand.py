@@ -48,7 +48,6 @@ def test_estimates_halve_the_error_of_straight_lines(spark):
     both = D.estimate_outages(lines).select(*KEYS, F.col("Value").alias("estimate"), "is_estimated").join(lines.select(*KEYS, F.col("Value").alias("line")), KEYS)
     truth = full.where(~D.is_dark()).join(spans, KEYS[:2]).where("DateUTC >= from AND DateUTC < to")
     errors = both.join(truth, KEYS).agg(F.count("*"), F.avg(F.expr("abs(estimate - Value)")), F.avg(F.expr("abs(line - Value)"))).first()
-    print(errors)
     assert errors[0] > 0 and errors[1] <= 0.5 * errors[2], errors
 
 
