@@ -150,3 +150,26 @@ def test_redaction_of_many_spans_and_of_rows_with_one_id(documents):
     expected = [(1, clean * 450), (1, "nothing here"), (1, clean), (1, clean), (None, clean), (2, None), (3, "")]
     found = [(r.doc_id, r.text) for r in redact(documents(rows)).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_trees_find_numbers_and_secrets_without_their_marks(documents, prose, rng):
+    # Made-up numbers and keys.
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+
+    def card():
+        body = digits(15)
+        return next(body + c for c in "0123456789" if sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(body + c))) % 10 == 0)
+
+    usual = [lambda: f"+1 ({digits(3)}) 555-{digits(4)}", card, lambda: f'token = "{key()}"', lambda: f"10.{rng.randint(0, 255)}.7.{rng.randint(0, 255)}"]
+    rows = [(i, f"{prose(20)} {usual[i % 4]()} {prose(20)}") for i in range(800)]
+    planted = {1000 + i: [f"({digits(3)}) 555-{digits(4)}"] for i in range(50)} | {1100 + i: [card(), card()] for i in range(50)}
+    harmless = ["2024-01-15 12", "15.01.2024 12.30", "1234567.89", "48211937", "1.2.3.4000.5", f"commit {key()}"]
+    rows += [(i, f"{prose(20)} {' '.join(numbers)} {prose(20)}") for i, numbers in planted.items()]
+    rows += [(2000 + i, f"{prose(20)} {harmless[i % 6]} {prose(20)}") for i in range(60)]
+    texts = dict(rows)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.found] for r in find_personal_data(documents(rows)).collect()}
+    hits = sum(all(any(n in f for f in found[i]) for n in numbers) for i, numbers in planted.items())
+    assert hits >= 0.9 * len(planted)
+    assert not any(found[i] for i in range(2000, 2060))
+    assert all(found[i] for i in range(800))
