@@ -135,9 +135,11 @@ def next_day(hours: DataFrame, work_dir: str) -> DataFrame:
 
     A linear model, trained on all hours of all series, weighs the same hour of the
     seven days before, relative to their mean size.  Where a series is too short for
-    one of them, the day before stands in, else the last known value.
+    one of them, the day before stands in, else the last known value.  Infinite
+    values count as unknown.
     """
     spark = hours.sparkSession
+    hours = hours.withColumn("Value", finite_or_null(F.col("Value")))
     last = hours.groupBy(*KEYS).agg(F.max("DateUTC").alias("DateUTC"), F.count("Value").alias("known")).where("known > 0")
     ahead = last.withColumn("__step", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
     ahead = ahead.select(*KEYS, _later("DateUTC", "__step").alias("DateUTC"), F.lit(None).cast("double").alias("Value"), F.lit(True).alias("ahead"))

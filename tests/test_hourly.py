@@ -58,6 +58,13 @@ def test_short_series_get_forecasts(spark, tmp_path, rows, known):
     assert len(found) == 24 * known and all(math.isfinite(r.Load_Forecast) for r in found)
 
 
+def test_infinite_readings_do_not_stop_the_forecast(spark, tmp_path):
+    # Readings made up for the test.
+    rows = [(h, at(h), "DE", f"DE-{k}", math.inf if k or h % 50 == 0 else 10.0 + h % 24, at(h), None) for h in range(240) for k in (0, 1)]
+    found = H.next_day(H.repaired_hours(spark.createDataFrame(rows, COLUMNS)), str(tmp_path / "table")).collect()
+    assert len(found) == 24 and all(r.area_code == "DE-0" and math.isfinite(r.Load_Forecast) for r in found)
+
+
 def test_forecast_beats_the_day_before(spark, small_dir, tmp_path):
     readings = read_readings(spark, table_path(small_dir, "load_readings"))
     full = H.repaired_hours(readings).cache()
