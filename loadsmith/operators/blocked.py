@@ -4,7 +4,8 @@ Partitioning by series puts each series into one task.  That is right while
 series stay bounded, but one series holding a large share of all rows would
 become a single hot task.  Here a series is cut into blocks of ``block_hours``
 hours of time (rows without a time form the last block), and every window runs
-per ``(series, block)``:
+per ``(series, block)``.  Blocks that would still hold too many rows, such as
+copies of one hour, are cut further at sampled rows (:func:`with_blocks`).
 
 * **Median.** Each block also receives, as halo rows, the last 2 rows of the 2
   blocks before it and the first 2 rows of the 2 blocks after it; with them
@@ -42,6 +43,10 @@ BLOCK = "__block"
 HALO = "__halo"
 DEFAULT_BLOCK_HOURS = 24 * 7
 _NULL_TIME_BLOCK = 1 << 62
+#: Time blocks with more rows than this are cut further.
+MAX_BLOCK_ROWS = 1_000_000
+#: Cuts per ``MAX_BLOCK_ROWS`` rows; being sampled, they leave parts of uneven size.
+_CUTS_PER_BLOCK = 8
 
 _I = "__i"
 _N = "__n"
@@ -56,6 +61,7 @@ _NEXT = "__carry_next"
 _POS = "__pos"
 _LEFT = "__left"
 _RIGHT = "__right"
+_CUTS = "__cuts"
 
 
 def block_of(time_col: Column, block_hours: int) -> Column:
@@ -64,6 +70,37 @@ def block_of(time_col: Column, block_hours: int) -> Column:
     return F.coalesce(F.floor(hours / F.lit(block_hours)).cast("long"), F.lit(_NULL_TIME_BLOCK))
 
 
+def with_blocks(inside: DataFrame, spec: SeriesSpec, block_hours: int) -> DataFrame:
+    """Add the block of every row; ``inside`` has only rows that belong to a series.
+
+    Blocks follow time.  One with more than ``MAX_BLOCK_ROWS`` rows is cut at rows
+    sampled by a hash of their place, so that its parts hold about an eighth of that
+    each, even where all rows share one hour.  There are at most as many such blocks
+    as all rows hold ``MAX_BLOCK_ROWS``, and eight cuts for each of these, so the cuts
+    are small enough to go to every task.
+    """
+    rows = inside.withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
+    on = [*spec.keys, BLOCK]
+    crowded = rows.groupBy(*on).count().where(F.col("count") > MAX_BLOCK_ROWS).select(*on)
+    if crowded.isEmpty():
+        return rows
+    checkpoint_root(rows.sparkSession)
+    order = (spec.time, *spec.tiebreaks)
+    place = F.struct(*(part for i, c in enumerate(order) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))))
+    sampled = F.pmod(F.xxhash64(*order), F.lit(max(1, MAX_BLOCK_ROWS // _CUTS_PER_BLOCK))) == 0
+    cuts = rows.where(sampled).join(F.broadcast(crowded.checkpoint()), on)
+    cuts = cuts.groupBy(*on).agg(F.sort_array(F.collect_set(place)).alias(_CUTS)).checkpoint()
+
+    # cuts up to the row, found by halving: 2^30 exceeds the length of any array
+    def add(passed: Column, step: Column) -> Column:
+        return F.when(F.get(_CUTS, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    passed = F.aggregate(F.array(*(F.lit(1 << k) for k in range(29, -1, -1))), F.lit(0), add)
+    part = F.when(F.col(_CUTS).isNotNull(), passed).otherwise(0)
+    block = F.struct(F.col(BLOCK).alias("time"), part.alias("part")).alias(BLOCK)
+    return rows.join(F.broadcast(cuts), on, "left").select(*inside.columns, block)
+
+
 def _block_window(spec: SeriesSpec):
     return Window.partitionBy(*spec.keys, BLOCK).orderBy(*spec.order_cols())
 
@@ -100,7 +137,7 @@ def _halos(x: DataFrame, spec: SeriesSpec, blocks: DataFrame, reach: int) -> Dat
 
 def with_series_rows(df: DataFrame, spec: SeriesSpec, name: str, block_hours: int = DEFAULT_BLOCK_HOURS) -> DataFrame:
     """Add ``name``: the row's number in its series from 0, and 0 for rows outside any series."""
-    inside = df.where(spec.in_series()).withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
+    inside = with_blocks(df.where(spec.in_series()), spec, block_hours)
     blocks = inside.groupBy(*spec.keys, BLOCK).agg(F.count(F.lit(1)).alias(_N))
     so_far = _series_blocks(spec).rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(*spec.keys, BLOCK, F.coalesce(F.sum(_N).over(so_far), F.lit(0)).alias(_OFFSET))
@@ -155,7 +192,7 @@ def fill_blocked(
 ) -> DataFrame:
     """Same columns and values as ``fill``, computed per time block."""
     df = df.withColumn(spec.value, nan_to_null(F.col(spec.value)))
-    inside = df.where(spec.in_series()).withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
+    inside = with_blocks(df.where(spec.in_series()), spec, block_hours)
     own = inside.withColumn(_MASKED, F.col(spec.value)).withColumn(_I, F.row_number().over(_block_window(spec)) - 1)
     filled = filled_value(method, F.col(_MASKED), F.col(_POS), F.col(_LEFT), F.col(_RIGHT))
     result = _with_anchors(own, spec).select(*df.columns, filled.alias(output))
@@ -185,9 +222,7 @@ def repair_columns_blocked(
         F.lit(False).alias(R.FLAG),
     ).withColumn(spec.value, F.lit(None).cast("double"))
 
-    x = inside.withColumn(BLOCK, block_of(F.col(spec.time), block_hours)).withColumn(
-        _V0, R.zero_to_null(v)
-    )
+    x = with_blocks(inside, spec, block_hours).withColumn(_V0, R.zero_to_null(v))
     blocks = x.groupBy(*spec.keys, BLOCK).agg(F.count(F.lit(1)).alias(_N))
 
     # Median over each block plus its halo rows.
@@ -239,7 +274,7 @@ def add_history_blocked(
     reach = max(max(lags), mean_rows - 1 if include_current else mean_rows)
     cols = df.columns
     value = nan_to_null(F.col(spec.value))
-    inside = df.where(spec.in_series()).withColumn(BLOCK, block_of(F.col(spec.time), block_hours))
+    inside = with_blocks(df.where(spec.in_series()), spec, block_hours)
     outside = df.where(~spec.in_series())
     for k in lags:
         outside = outside.withColumn(lag_name(k), F.lit(None).cast("double"))

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from loadsmith.operators import blocked as B
+from loadsmith.operators import features as FT
+from loadsmith.operators import repair as R
 from loadsmith.operators import strategy
+from loadsmith.operators.fill import fill
 from loadsmith.plans import audit, chains, cleaning, features, forecast, iterate
 from loadsmith.sources.tables import read_readings, table_path
+from loadsmith.spec import DEFAULT_SPEC
 from tests.compare import assert_same_rows
 
 JOBS = [
@@ -78,3 +85,26 @@ def test_blocked_forecast_table_equals_per_series(spark, small_dir, blocked):
     spark.conf.set(strategy.STRATEGY_CONF, "series")
     want = sorted(tuple(r) for r in forecast.model_table(parsed).select(*cols).collect())
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("limit", [1, 40])
+def test_copies_of_one_hour_are_split(spark, monkeypatch, limit):
+    # Readings made up for the test: half of a series lies in one hour, some rows have no time.
+    monkeypatch.setattr(B, "MAX_BLOCK_ROWS", limit)
+    hour = F.when(F.col("id") % 2 == 0, 500).when(F.col("id") % 97 != 0, F.col("id"))
+    value = F.when(F.col("id") % 7 == 0, 0.0).when(F.col("id") % 31 == 0, 900.0).otherwise(100.0 + F.col("id") % 13)
+    rows = spark.range(1, 1201).select(
+        F.col("id").alias("line_no"),
+        hour.alias("h"),
+        F.when(F.col("id") % 101 != 0, "DE").alias("CountryCode"),
+        F.lit("DE-1").alias("area_code"),
+        value.alias("Value"),
+    )
+    rows = rows.withColumn("DateUTC", F.expr("timestampadd(HOUR, h, timestamp_ntz'2024-01-01')")).drop("h")
+    same = lambda a, b: sorted(map(str, a.select(b.columns).collect())) == sorted(map(str, b.collect()))
+    assert same(B.repair_columns_blocked(rows), R.repair_columns(rows))
+    assert same(B.fill_blocked(rows, "gaps"), fill(rows, "gaps"))
+    assert same(B.add_history_blocked(rows), FT.add_history(rows))
+    inside = rows.where(DEFAULT_SPEC.in_series())
+    blocks = B.with_blocks(inside, DEFAULT_SPEC, B.DEFAULT_BLOCK_HOURS).groupBy(B.BLOCK).count()
+    assert blocks.agg(F.max("count")).first()[0] <= max(1, limit)
