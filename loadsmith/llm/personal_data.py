@@ -20,14 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadsmith.session import new_run_folder
+from loadsmith.session import checkpoint_root, new_run_folder
 from loadsmith.sources.tables import table_path
 
 SPAN = "struct<start:int,rank:int,end:int,text:string>"
 #: A span with the text before it and the character after it, up to the next span of its kind.
 MATCH = "struct<start:int,rank:int,end:int,text:string,before:string,after:string>"
-#: Most proposed spans that the trees are trained on, in order of a hash.
-TRAINING_SPANS = 20_000
 LEAST_PRECISION = 0.95
 LEAST_CHANCE = 0.5
 CONTEXT_CHARS = 24
@@ -180,21 +178,28 @@ def _candidates(found: DataFrame) -> DataFrame:
 
 
 def judged_spans(candidates: DataFrame) -> DataFrame:
-    """Proposed spans that nothing rules out and the trees accept; none if the certain ones are all of one class."""
-    none = candidates.where("false").select("row", "start", "rank", "end", "text")
-    certain = candidates.where("label is not null").withColumn("part", F.xxhash64("row", "start", "end"))
-    sample = certain.orderBy("part", "row", "start", "end").limit(TRAINING_SPANS).withColumn("calibrating", F.pmod("part", F.lit(4)) == 0)
-    if sample.groupBy("calibrating", "label").count().count() < 4:
-        return none
-    features = VectorAssembler(inputCols=[*FORMAT_FEATURES, *CONTEXT_FEATURES], outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxDepth=4, maxIter=10, seed=1)
-    model = trees.fit(features.transform(sample.where("not calibrating")).repartition(4, "part"))
+    """Proposed spans that nothing rules out and the trees accept; none if the certain ones are all of one class.
+
+    Every certain span counts.  The features are small numbers, so spans are alike in all
+    of them far more often than not, and each such group is one row with its size as weight.
+    """
+    names = [*FORMAT_FEATURES, *CONTEXT_FEATURES]
+    alike = ["calibrating", "rank", "label", *names]
+    certain = candidates.where("label is not null").withColumn("calibrating", F.pmod(F.xxhash64("row", "start", "end"), F.lit(4)) == 0)
+    checkpoint_root(candidates.sparkSession)
+    groups = certain.groupBy(*alike).agg(F.count("*").cast("double").alias("weight")).sortWithinPartitions(*alike).checkpoint()
+    if groups.select("calibrating", "label").distinct().count() < 4:
+        return candidates.where("false").select("row", "start", "rank", "end", "text")
+    features = VectorAssembler(inputCols=names, outputCol="features")
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=4, maxIter=10, seed=1)
+    model = trees.fit(features.transform(groups.where("not calibrating")))
 
     def scored(rows: DataFrame) -> DataFrame:
         return model.transform(features.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
 
     step = F.floor(F.col("chance") * 100).alias("step")
-    steps = scored(sample.where("calibrating")).groupBy("rank", step).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("rank", F.desc("step")).collect()
+    right = F.sum(F.col("label") * F.col("weight")).alias("right")
+    steps = scored(groups.where("calibrating")).groupBy("rank", step).agg(right, F.sum("weight").alias("n")).orderBy("rank", F.desc("step")).collect()
     so_far, least = {}, {}
     for s in steps:  # at most 101 rows per kind, from the surest down
         right, n = so_far.get(s["rank"], (0, 0))

@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadsmith.llm import lm_scores
 from loadsmith.llm.lm_scores import cross_entropy_difference
-from loadsmith.llm.personal_data import as_text, find_personal_data, redact
+from loadsmith.llm.personal_data import CONTEXT_FEATURES, FORMAT_FEATURES, as_text, find_personal_data, judged_spans, redact
 from loadsmith.llm.quality_rules import judge_quality, text_statistics
 from loadsmith.llm.toxicity import toxicity_scores, without_toxic
 from loadsmith.llm.url_filter import host_reputation, judge_urls
@@ -173,3 +174,13 @@ def test_trees_find_numbers_and_secrets_without_their_marks(documents, prose, rn
     assert hits >= 0.9 * len(planted)
     assert not any(found[i] for i in range(2000, 2060))
     assert all(found[i] for i in range(800))
+
+
+def test_trees_learn_from_every_certain_span(spark):
+    # Spans made up for the test: the few that are personal data come last in the order of their hashes.
+    spans = spark.range(40_000).selectExpr("id as row", "0 as start", "4 as rank", "12 as end", "'' as text", "false as known")
+    spans = spans.withColumn("label", F.expr("if(row % 100 = 0, 1, 0)")).where("label = 0 or xxhash64(row, start, end) > 5e18")
+    wanted = spark.sql("select -1L as row, 0 as start, 4 as rank, 12 as end, '' as text, false as known, cast(null as int) as label")
+    shape = F.when(F.coalesce("label", F.lit(1)) == 1, 9.0).otherwise(2.0)
+    candidates = spans.unionByName(wanted).withColumns({name: shape for name in [*FORMAT_FEATURES, *CONTEXT_FEATURES]})
+    assert -1 in [r.row for r in judged_spans(candidates).collect()]
