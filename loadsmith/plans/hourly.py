@@ -53,7 +53,9 @@ def hourly(readings: DataFrame) -> DataFrame:
         F.struct("updated_utc", "created_utc", "line_no").alias("revision"),
         nan_to_null(F.col("Value")).alias("Value"),
     )
+    spans = known.groupBy(*KEYS).agg(F.expr("timestampdiff(HOUR, min(DateUTC), max(DateUTC)) + 1").alias("hours"))
     latest = known.groupBy(*KEYS, "DateUTC").agg(F.max_by("Value", "revision").alias("Value"))
+    latest = HOURLY_SPEC.in_tasks(latest, spans.agg(F.sum("hours")).first()[0] or 0)
     following = F.lead("DateUTC").over(Window.partitionBy(*KEYS).orderBy("DateUTC"))
     latest = latest.withColumn("__gap", following - F.col("DateUTC"))
     until_next = F.expr("CAST(coalesce(24 * extract(DAY FROM __gap) + extract(HOUR FROM __gap), 1) AS INT)")

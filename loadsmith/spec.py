@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 
 SALT = "__series_salt"
+#: Rows that a task gets at most, beside the rest of its last series.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,17 @@ class SeriesSpec:
             return df
         return df.withColumn(SALT, self.salt())
 
+    def in_tasks(self, df: DataFrame, rows: int) -> DataFrame:
+        """``df``, which has about ``rows`` rows, dealt out to as many tasks as these need.
+
+        Every series stays whole, so its windows need no further exchange.  By itself Spark
+        fills tasks by the compressed size of their input, and series compress so well that
+        the sorts of one task would take gigabytes.
+        """
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+        by = [*self.keys, *([SALT] if SALT in df.columns else [])]
+        return df.repartitionByRange(tasks, *(F.col(c).asc_nulls_last() for c in by))
+
     def order_cols(self) -> list[Column]:
         return [F.col(c).asc_nulls_last() for c in (self.time, *self.tiebreaks)]
 

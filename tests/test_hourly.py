@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadsmith.plans import hourly as H
 from loadsmith.sources.tables import read_readings, table_path
+from loadsmith.spec import ROWS_PER_TASK
 from tests.compare import assert_same_rows
 
 COLUMNS = "line_no long, DateUTC timestamp_ntz, CountryCode string, area_code string, Value double, created_utc timestamp_ntz, updated_utc timestamp_ntz"
@@ -91,3 +92,17 @@ def test_plateau_of_wrong_readings_is_one_fault(spark):
     rows = [(h, at(h), "DE", "DE-1", 30.0 if 100 <= h < 110 else 10.0, at(h), None) for h in range(300)]
     (fault,) = H.level_faults(spark.createDataFrame(rows, COLUMNS)).collect()
     assert tuple(fault) == ("DE", "DE-1", at(100), at(109), 10, 10, 30.0, 10.0)
+
+
+YEARS = 60_000
+
+
+def long_hours(spark):
+    """Forty series of 60,000 hours, of which only the first and last are read; made up for the test."""
+    rows = [(h, at(h), "DE", f"DE-{k}", 10.0 + k, at(h), None) for h in (0, YEARS - 1) for k in range(40)]
+    return H.repaired_hours(spark.createDataFrame(rows, COLUMNS))
+
+
+def test_a_task_gets_a_bounded_number_of_hours(spark):
+    tasks = long_hours(spark).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tasks[0] <= ROWS_PER_TASK + YEARS and tasks[1] == 40 * YEARS
