@@ -142,13 +142,18 @@ def next_day(hours: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = hours.sparkSession
     hours = hours.withColumn("Value", finite_or_null(F.col("Value")))
-    last = hours.groupBy(*KEYS).agg(F.max("DateUTC").alias("DateUTC"), F.count("Value").alias("known")).where("known > 0")
-    ahead = last.withColumn("__step", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
-    ahead = ahead.select(*KEYS, _later("DateUTC", "__step").alias("DateUTC"), F.lit(None).cast("double").alias("Value"), F.lit(True).alias("ahead"))
-    known = hours.select(*KEYS, "DateUTC", "Value", F.lit(False).alias("ahead"))
     window = Window.partitionBy(*KEYS).orderBy("DateUTC")
+    # the last hour of a series brings the hours ahead along, so that they stay in its task
+    steps = F.when(F.lead("DateUTC").over(window).isNull(), F.sequence(F.lit(0), F.lit(HORIZON))).otherwise(F.array(F.lit(0)))
+    table = hours.select(*KEYS, "DateUTC", "Value", steps.alias("__steps")).withColumn("__step", F.explode("__steps"))
+    table = table.select(
+        *KEYS,
+        _later("DateUTC", "__step").alias("DateUTC"),
+        F.when(F.col("__step") == 0, F.col("Value")).alias("Value"),
+        (F.col("__step") > 0).alias("ahead"),
+    )
     lags = {f"lag_{k}": F.lag("Value", k).over(window) for k in DAILY_LAGS}
-    table = known.unionByName(ahead).withColumns({**lags, "last_known": F.last("Value", ignorenulls=True).over(window)})
+    table = table.withColumns({**lags, "last_known": F.last("Value", ignorenulls=True).over(window)}).where("last_known IS NOT NULL")
     complete = F.col(f"lag_{DAILY_LAGS[-1]}").isNotNull()
     table = table.where(F.col("ahead") | (complete & F.col("Value").isNotNull()))
     table = table.withColumn("day_before", F.coalesce("lag_24", "last_known"))

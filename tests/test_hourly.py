@@ -106,3 +106,9 @@ def long_hours(spark):
 def test_a_task_gets_a_bounded_number_of_hours(spark):
     tasks = long_hours(spark).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert tasks[0] <= ROWS_PER_TASK + YEARS and tasks[1] == 40 * YEARS
+
+
+def test_the_forecast_keeps_series_in_such_tasks(spark, tmp_path):
+    assert H.next_day(long_hours(spark), str(tmp_path / "table")).count() == 40 * 24
+    files = spark.read.parquet(str(tmp_path / "table")).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= ROWS_PER_TASK + YEARS
