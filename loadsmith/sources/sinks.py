@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from loadsmith.sources.tables import read_written_csv, restore_empty_text
 
 NTZ_WRITE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Quoted fields may hold line breaks, so one task reads a whole file: longer parts go on in further files.
+ROWS_PER_FILE = 1_000_000
 
 
 def csv_write_options(sep: str = ",") -> dict[str, str]:
@@ -31,6 +33,7 @@ def csv_write_options(sep: str = ",") -> dict[str, str]:
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
         "lineSep": "\n",
+        "maxRecordsPerFile": str(ROWS_PER_FILE),
     }
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadsmith.sources.row_index import read_with_row_index
@@ -82,3 +83,10 @@ def test_row_index_of_written_csv(spark):
     write_csv(df.repartitionByRange(5, "id").sortWithinPartitions("id"), folder, mode="overwrite")
     got = sorted((r["row_index"], r["id"]) for r in read_with_row_index(spark, folder, SCHEMA, fmt="csv").collect())
     assert got == [(i, i) for i in range(3000)]
+
+
+def test_long_parts_are_written_as_several_files(spark, tmp_path):
+    rows = spark.range(0, 1_500_000, 1, 1)
+    write_csv(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 2
+    assert read_csv_back(spark, str(tmp_path / "out"), rows.schema).agg(F.count("*"), F.sum("id")).first()[:] == (1_500_000, 1_500_000 * 1_499_999 // 2)
