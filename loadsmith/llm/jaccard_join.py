@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsmith.llm.components import connected_components
-from loadsmith.llm.words import mix, ngram_hashes, word_hashes
+from loadsmith.llm.words import few_texts, mix, ngram_hashes, word_hashes
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import table_path
 
@@ -208,7 +208,7 @@ def _with_end(batches):
 def _signatures(rule: JoinRule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in few_texts(batches):
             sizes, sets, keys, counts = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, rule.shingle_words)
@@ -276,7 +276,7 @@ def _compare(rule: JoinRule):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, rows, seen = None, [], set()
-        for batch in batches:
+        for batch in few_texts(batches):
             for loose, low, high, chunk, set_id, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if (loose, low, high) != cell:
                     if len(rows) > 1:

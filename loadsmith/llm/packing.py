@@ -15,7 +15,6 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadsmith.llm.words import WordCodes
+from loadsmith.llm.words import WordCodes, kept
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import table_path
 
@@ -37,9 +36,8 @@ EXCEPTIONS = re.compile("<\\||\u03a3|\u0130")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-@lru_cache(maxsize=1)
 def text_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
-    """A function from texts to token ids that keeps those of words as long as the Python worker lives.
+    """A function from texts to token ids that keeps those of words.
 
     Texts with ``EXCEPTIONS`` go through the whole tokenizer.  In all others a word is a run without spaces.  Punctuation behind letters is looked up on its own, as
     the tokenizer never joins the two, and plain words go straight to its merge step.
@@ -73,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_path)
+        encode = kept(("text_encoder", tokenizer_path), lambda: text_encoder(tokenizer_path))
         end = array("i", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

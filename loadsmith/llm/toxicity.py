@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadsmith.llm.words import few_texts, forget_kept
 from loadsmith.sources.tables import table_path
 
 ORDERS = (3, 4, 5)
@@ -49,6 +50,7 @@ def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _features(texts: pd.Series) -> pd.Series:
+    forget_kept()
     return texts.map(lambda t: np.unique(np.concatenate([np.zeros(0, np.uint32), *ngram_buckets(t)])).astype(np.int32))
 
 
@@ -102,7 +104,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, intercept: float, name:
     values, flags = weights[used], weights != 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             sums = []
             for text in batch.column("text").to_pylist():
                 found = [used[:0], *(b[flags[b]] for b in ngram_buckets(text))]

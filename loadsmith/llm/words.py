@@ -6,15 +6,44 @@ sets and windows are NumPy operations on integer arrays instead of strings.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
+#: Texts that a task turns into Python objects at once.
+TEXTS_AT_ONCE = 250
+_kept: dict = {}
+
+
+def kept(key: tuple, make: Callable):
+    """``make()``, kept for later tasks of this Python worker until one needs something else."""
+    if key not in _kept:
+        forget_kept()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def forget_kept() -> None:
+    """Free what tasks of another operator left: a worker serves one job after another, and tables of words are large."""
+    if _kept:
+        _kept.clear()
+        gc.collect()  # functions and the tables that they fill refer to each other
+
+
+def few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS_AT_ONCE``, so that what a task makes of them stays small."""
+    forget_kept()
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
 
 class WordCodes(dict):
     """Word to fixed-size bytes, computed once per distinct word.

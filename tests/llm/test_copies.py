@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from loadsmith.llm.decontamination import contaminated_documents, without_leaks
-from loadsmith.llm.jaccard_join import JoinRule, jaccard_components, without_near_copies
+from loadsmith.llm.jaccard_join import JoinRule, _signatures, jaccard_components, without_near_copies
 from loadsmith.llm.repeated_passages import repeated_passages
+from loadsmith.llm.words import kept
 
 
 def edited(rng, words, share):
@@ -125,3 +127,12 @@ def test_edited_copies_are_found_beside_exact_ones(spark, documents, rng, prose)
         changed.append((100 + i, " ".join([prose(60), *words, prose(60)])))
     found = contaminated_documents(documents(exact + changed), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(at + i, i) for at in (0, 100) for i, _ in items}
+
+
+def test_tasks_on_texts_free_what_others_kept():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": [f"text number {i}" for i in range(1000)]})
+    assert kept(("table",), dict) is kept(("table",), dict)
+    before = kept(("table",), dict)
+    found = list(_signatures(JoinRule())(iter([batch])))
+    assert max(b.num_rows for b in found) < 1000 and sum(b.num_rows for b in found) == 1000
+    assert kept(("table",), dict) is not before
