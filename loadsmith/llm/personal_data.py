@@ -7,11 +7,12 @@ letters and digits.  Gradient-boosted trees judge them by format and context.  T
 learn from spans whose nature is certain, without seeing what made it certain: a
 phone number counts without its country code, a secret without the name before it.  So
 they also recognise numbers and secrets that lack these.  A threshold per kind,
-calibrated on spans kept apart, decides which are added.
+calibrated on chances from trees that did not see the span, decides which are added.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -180,26 +181,31 @@ def _candidates(found: DataFrame) -> DataFrame:
 def judged_spans(candidates: DataFrame) -> DataFrame:
     """Proposed spans that nothing rules out and the trees accept; none if the certain ones are all of one class.
 
-    Every certain span counts.  The features are small numbers, so spans are alike in all
-    of them far more often than not, and each such group is one row with its size as weight.
+    Every certain span counts, for the trees and for the thresholds: these come from chances that
+    trees gave which learned from the other half only.  The features are small numbers, so spans are
+    alike in all of them far more often than not, and each such group is one row with its size as weight.
     """
     names = [*FORMAT_FEATURES, *CONTEXT_FEATURES]
-    alike = ["calibrating", "rank", "label", *names]
-    certain = candidates.where("label is not null").withColumn("calibrating", F.pmod(F.xxhash64("row", "start", "end"), F.lit(4)) == 0)
+    alike = ["half", "rank", "label", *names]
+    certain = candidates.where("label is not null").withColumn("half", F.pmod(F.xxhash64("row", "start", "end"), F.lit(2)))
     checkpoint_root(candidates.sparkSession)
     groups = certain.groupBy(*alike).agg(F.count("*").cast("double").alias("weight")).sortWithinPartitions(*alike).checkpoint()
-    if groups.select("calibrating", "label").distinct().count() < 4:
+    if groups.select("half", "label").distinct().count() < 4:
         return candidates.where("false").select("row", "start", "rank", "end", "text")
     features = VectorAssembler(inputCols=names, outputCol="features")
-    trees = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=4, maxIter=10, seed=1)
-    model = trees.fit(features.transform(groups.where("not calibrating")))
+    # split points come from as many rows as the square of the bins
+    bins = max(32, math.isqrt(groups.count()) + 1)
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=4, maxIter=10, maxBins=bins, seed=1)
 
-    def scored(rows: DataFrame) -> DataFrame:
+    def scored(learned: DataFrame, rows: DataFrame) -> DataFrame:
+        model = trees.fit(features.transform(learned))
         return model.transform(features.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
 
+    first, second = groups.where("half = 0"), groups.where("half = 1")
+    apart = scored(first, second).unionByName(scored(second, first))
     step = F.floor(F.col("chance") * 100).alias("step")
     right = F.sum(F.col("label") * F.col("weight")).alias("right")
-    steps = scored(groups.where("calibrating")).groupBy("rank", step).agg(right, F.sum("weight").alias("n")).orderBy("rank", F.desc("step")).collect()
+    steps = apart.groupBy("rank", step).agg(right, F.sum("weight").alias("n")).orderBy("rank", F.desc("step")).collect()
     so_far, least = {}, {}
     for s in steps:  # at most 101 rows per kind, from the surest down
         right, n = so_far.get(s["rank"], (0, 0))
@@ -212,7 +218,7 @@ def judged_spans(candidates: DataFrame) -> DataFrame:
     for rank, chance in least.items():
         accepted = accepted | ((F.col("rank") == rank) & (F.col("chance") >= chance))
     open_spans = candidates.where("not known and coalesce(label, 1) = 1")
-    return scored(open_spans).where(accepted).select("row", "start", "rank", "end", "text")
+    return scored(groups, open_spans).where(accepted).select("row", "start", "rank", "end", "text")
 
 
 def _row_id(doc_id: str) -> Column:

@@ -184,3 +184,14 @@ def test_trees_learn_from_every_certain_span(spark):
     shape = F.when(F.coalesce("label", F.lit(1)) == 1, 9.0).otherwise(2.0)
     candidates = spans.unionByName(wanted).withColumns({name: shape for name in [*FORMAT_FEATURES, *CONTEXT_FEATURES]})
     assert -1 in [r.row for r in judged_spans(candidates).collect()]
+
+
+def test_trees_learn_spans_of_every_hash(spark):
+    # Spans made up for the test: one shape of personal data occurs only in a quarter of all hashes.
+    spans = spark.range(40_000).selectExpr("id as row", "0 as start", "4 as rank", "12 as end", "'' as text", "false as known")
+    rare = F.expr("row % 10 = 1 and pmod(xxhash64(row, start, end), 4) = 0")
+    spans = spans.withColumn("shape", F.when(rare, 4.0).when(F.expr("row % 10 = 0"), 9.0).when(F.expr("row % 2 = 0"), 6.0).otherwise(2.0))
+    spans = spans.withColumn("label", F.expr("int(shape in (4, 9))"))
+    wanted = spark.sql("select -1L as row, 0 as start, 4 as rank, 12 as end, '' as text, false as known, 4D as shape, cast(null as int) as label")
+    candidates = spans.unionByName(wanted).withColumns({name: F.col("shape") for name in [*FORMAT_FEATURES, *CONTEXT_FEATURES]})
+    assert -1 in [r.row for r in judged_spans(candidates).collect()]
