@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -30,6 +31,8 @@ MATCH = "struct<start:int,rank:int,end:int,text:string,before:string,after:strin
 LEAST_PRECISION = 0.95
 LEAST_CHANCE = 0.5
 CONTEXT_CHARS = 24
+#: Parts of the certain spans, each judged by trees that learned from the others.
+PARTS = 4
 CHUNK_MATCHES = 200
 
 
@@ -182,15 +185,16 @@ def judged_spans(candidates: DataFrame) -> DataFrame:
     """Proposed spans that nothing rules out and the trees accept; none if the certain ones are all of one class.
 
     Every certain span counts, for the trees and for the thresholds: these come from chances that
-    trees gave which learned from the other half only.  The features are small numbers, so spans are
+    trees gave which learned from the other parts only.  The features are small numbers, so spans are
     alike in all of them far more often than not, and each such group is one row with its size as weight.
     """
     names = [*FORMAT_FEATURES, *CONTEXT_FEATURES]
-    alike = ["half", "rank", "label", *names]
-    certain = candidates.where("label is not null").withColumn("half", F.pmod(F.xxhash64("row", "start", "end"), F.lit(2)))
+    alike = ["part", "rank", "label", *names]
+    certain = candidates.where("label is not null").withColumn("part", F.pmod(F.xxhash64("row", "start", "end"), F.lit(PARTS)))
     checkpoint_root(candidates.sparkSession)
     groups = certain.groupBy(*alike).agg(F.count("*").cast("double").alias("weight")).sortWithinPartitions(*alike).checkpoint()
-    if groups.select("half", "label").distinct().count() < 4:
+    classes = groups.groupBy("label").agg(F.count_distinct("part").alias("parts"))
+    if classes.where("parts > 1").count() < 2:  # trees for some part would learn one class only
         return candidates.where("false").select("row", "start", "rank", "end", "text")
     features = VectorAssembler(inputCols=names, outputCol="features")
     # split points come from as many rows as the square of the bins
@@ -201,8 +205,7 @@ def judged_spans(candidates: DataFrame) -> DataFrame:
         model = trees.fit(features.transform(learned))
         return model.transform(features.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
 
-    first, second = groups.where("half = 0"), groups.where("half = 1")
-    apart = scored(first, second).unionByName(scored(second, first))
+    apart = reduce(DataFrame.unionByName, (scored(groups.where(f"part <> {i}"), groups.where(f"part = {i}")) for i in range(PARTS)))
     step = F.floor(F.col("chance") * 100).alias("step")
     right = F.sum(F.col("label") * F.col("weight")).alias("right")
     steps = apart.groupBy("rank", step).agg(right, F.sum("weight").alias("n")).orderBy("rank", F.desc("step")).collect()
