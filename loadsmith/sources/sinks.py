@@ -38,15 +38,21 @@ def csv_write_options(sep: str = ",") -> dict[str, str]:
 
 
 def write_csv(
-    df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists", partition_by: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    sep: str = ",",
+    mode: str = "errorifexists",
+    partition_by: list[str] | None = None,
+    compression: str = "none",
 ) -> None:
     """Write ``df`` as headed delimited text at ``path``.
 
     ``mode="overwrite"`` replaces whatever is at the target; the default
     refuses to touch an existing path.  ``partition_by`` writes one folder per
     value (``name=value``); reading the root folder back restores the column.
+    ``compression`` is that of the files, such as ``gzip``.
     """
-    writer = df.write.mode(mode).options(**csv_write_options(sep))
+    writer = df.write.mode(mode).options(**csv_write_options(sep), compression=compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

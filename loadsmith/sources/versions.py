@@ -4,7 +4,7 @@ Overwriting a folder deletes the old table before the new one is complete.  Here
 version is written to a folder of its own below the table's, and only a complete one is
 entered in the list of versions, which is a single small file that appears at once.  A job
 that fails leaves the version before as the current one.  Older versions stay until
-someone removes them.
+someone removes them, so the files are compressed with gzip.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def publish_csv(df: DataFrame, root: str, sep: str = ",") -> int:
     Returns the version's number, from 1.  ``df`` may read the version that it replaces.
     """
     spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
-    write_csv(df, f"{root}/{folder}", sep)
+    write_csv(df, f"{root}/{folder}", sep, compression="gzip")
     latest = _latest(spark, root)
     number = latest["version"] + 1 if latest else 1
     entry = spark.createDataFrame([(number, folder, df.schema.json())], VERSIONS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 
@@ -35,6 +36,16 @@ def test_failed_job_leaves_the_table_readable(spark):
     assert [r.x for r in read_published(spark, root).collect()] == [2]
 
 
+def test_published_files_are_compressed(spark):
+    root = new_root()
+    publish_csv(spark.range(1000).selectExpr("id", "'the same remark' as remark"), root)
+    parts = [os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.startswith("part-") and ".csv" in f]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    with gzip.open(parts[0], "rt") as lines:
+        assert next(lines) == "id,remark\n"
+    assert read_published(spark, root).count() == 1000
+
+
 def test_table_after_a_delivery_equals_the_table_of_all_readings(spark, odd_dir):
     readings = read_readings(spark, table_path(odd_dir, "load_readings"))
     first, root = F.greatest("created_utc", "updated_utc") < F.lit("2025-07-01"), new_root()
