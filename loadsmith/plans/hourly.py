@@ -21,7 +21,7 @@ from loadsmith.operators.wide_median import add_wide_median
 from loadsmith.plans import sqlparts as S
 from loadsmith.session import new_run_folder
 from loadsmith.sources.tables import read_readings, table_path
-from loadsmith.spec import SeriesSpec
+from loadsmith.spec import SeriesSpec, in_small_tasks
 
 HOURLY_SPEC = SeriesSpec(tiebreak="DateUTC")
 KEYS = list(HOURLY_SPEC.keys)
@@ -53,9 +53,13 @@ def hourly(readings: DataFrame) -> DataFrame:
         F.struct("updated_utc", "created_utc", "line_no").alias("revision"),
         nan_to_null(F.col("Value")).alias("Value"),
     )
-    spans = known.groupBy(*KEYS).agg(F.expr("timestampdiff(HOUR, min(DateUTC), max(DateUTC)) + 1").alias("hours"))
-    latest = known.groupBy(*KEYS, "DateUTC").agg(F.max_by("Value", "revision").alias("Value"))
-    latest = HOURLY_SPEC.in_tasks(latest, spans.agg(F.sum("hours")).first()[0] or 0)
+    spans = known.groupBy(*KEYS).agg(
+        F.expr("timestampdiff(HOUR, min(DateUTC), max(DateUTC)) + 1").alias("hours"), F.count("*").alias("rows")
+    )
+    hours, rows = (n or 0 for n in spans.agg(F.sum("hours"), F.sum("rows")).first())
+    # the latest revision is found by sorting, so no task may get too many readings
+    latest = in_small_tasks(known, rows, *KEYS, "DateUTC").groupBy(*KEYS, "DateUTC").agg(F.max_by("Value", "revision").alias("Value"))
+    latest = HOURLY_SPEC.in_tasks(latest, hours)
     following = F.lead("DateUTC").over(Window.partitionBy(*KEYS).orderBy("DateUTC"))
     latest = latest.withColumn("__gap", following - F.col("DateUTC"))
     until_next = F.expr("CAST(coalesce(24 * extract(DAY FROM __gap) + extract(HOUR FROM __gap), 1) AS INT)")

@@ -26,6 +26,17 @@ SALT = "__series_salt"
 ROWS_PER_TASK = 250_000
 
 
+def in_small_tasks(df: DataFrame, rows: int, *by: str, in_order: bool = False) -> DataFrame:
+    """``df``, which has ``rows`` rows, dealt out by the columns ``by`` if it has too many for the usual tasks.
+
+    Spark cuts its input by compressed size, and what a task sorts can be a hundred times larger.
+    With ``in_order`` every task gets a range of ``by`` instead of a share of its hashes.
+    """
+    if rows <= ROWS_PER_TASK * df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return (df.repartitionByRange if in_order else df.repartition)(-(-rows // ROWS_PER_TASK), *by)
+
+
 @dataclass(frozen=True)
 class SeriesSpec:
     """Names of the key, time, value and tie-break columns of a long table.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,15 @@ def test_the_forecast_keeps_series_in_such_tasks(spark, tmp_path):
     assert H.next_day(long_hours(spark), str(tmp_path / "table")).count() == 40 * 24
     files = spark.read.parquet(str(tmp_path / "table")).groupBy(F.input_file_name()).count()
     assert files.agg(F.max("count")).first()[0] <= ROWS_PER_TASK + YEARS
+
+
+def test_revisions_are_sorted_by_tasks_of_bounded_size(spark, monkeypatch):
+    # Readings made up for the test: every hour is read twice.
+    rows = [(2 * h + k, at(h), "DE", "DE-1", 10.0 + k, at(h + k), None) for h in range(500) for k in (0, 1)]
+    readings = spark.createDataFrame(rows, COLUMNS).coalesce(1)
+    usual = H.hourly(readings)
+    monkeypatch.setattr("loadsmith.spec.ROWS_PER_TASK", 50)
+    dealt = H.hourly(readings)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(CountryCode#\d+, area_code#\d+, DateUTC#\d+, 20\), REPARTITION_BY_NUM", plan)
+    assert dealt.count() == 500 and dealt.exceptAll(usual).isEmpty() and dealt.where("Value != 11").isEmpty()
