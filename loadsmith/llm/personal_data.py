@@ -33,6 +33,8 @@ LEAST_CHANCE = 0.5
 CONTEXT_CHARS = 24
 #: Parts of the certain spans, each judged by trees that learned from the others.
 PARTS = 4
+#: Groups of certain spans that one task learns from: each tree takes dozens of passes over them.
+GROUPS_PER_TASK = 10_000
 CHUNK_MATCHES = 200
 
 
@@ -197,8 +199,10 @@ def judged_spans(candidates: DataFrame) -> DataFrame:
     if classes.where("parts > 1").count() < 2:  # trees for some part would learn one class only
         return candidates.where("false").select("row", "start", "rank", "end", "text")
     features = VectorAssembler(inputCols=names, outputCol="features")
+    n_groups = groups.count()
+    groups = groups.coalesce(-(-n_groups // GROUPS_PER_TASK))
     # split points come from as many rows as the square of the bins
-    bins = max(32, math.isqrt(groups.count()) + 1)
+    bins = max(32, math.isqrt(n_groups) + 1)
     trees = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=4, maxIter=10, maxBins=bins, seed=1)
 
     def scored(learned: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from loadsmith.llm import lm_scores
@@ -195,3 +196,21 @@ def test_trees_learn_spans_of_every_hash(spark):
     wanted = spark.sql("select -1L as row, 0 as start, 4 as rank, 12 as end, '' as text, false as known, 4D as shape, cast(null as int) as label")
     candidates = spans.unionByName(wanted).withColumns({name: F.col("shape") for name in [*FORMAT_FEATURES, *CONTEXT_FEATURES]})
     assert -1 in [r.row for r in judged_spans(candidates).collect()]
+
+
+def test_trees_learn_from_few_spans_in_few_tasks(spark, monkeypatch):
+    # Spans made up for the test.
+    features = [F.col("x").cast("double").alias(n) for n in [*FORMAT_FEATURES, *CONTEXT_FEATURES]]
+    rows = spark.range(400).select(
+        F.col("id").alias("row"), F.lit(0).alias("start"), F.lit(9).alias("rank"), F.lit(5).alias("end"), F.lit("a").alias("text"),
+        F.lit(False).alias("known"), (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 40).alias("x"),
+    ).select("*", *features)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trained = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: trained.append(df.rdd.getNumPartitions()) or fit(self, df))
+    try:
+        judged_spans(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(trained) == {1}
