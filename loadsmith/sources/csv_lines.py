@@ -23,7 +23,7 @@ RAW_FIELDS = ("DateUTC", "CountryCode", "area_code", "Value", "measure_item", "c
 # One field and its closing separator: a quoted field (doubled quotes inside) or
 # plain text up to the next separator.  Matched left to right in linear time.
 # The possessive repeat keeps long quoted fields from exhausting the stack.
-_FIELD = r'("(?:[^"]|"")*+"|[^{sep}]*){sep}'
+_FIELD = r'("(?:[^"]++|"")*+"|[^{sep}]*){sep}'
 
 
 def raw_fields(text: Column, sep: str = ",") -> Column:

@@ -37,14 +37,14 @@ class HeadedRecords:
             return F.col(name).cast("string")
         if name not in self.names:
             return F.lit(None).cast("string")
-        return null_if_missing(unquote(F.get("fields", F.lit(self.names.index(name)))))
+        return F.get("fields", F.lit(self.names.index(name)))
 
     def others(self, schema: T.StructType) -> list[str]:
         return [c for c in [*self.names, *self.folders] if c not in schema.fieldNames()]
 
 
 def headed_records(spark: SparkSession, path: str, sep: str = ",", position: str = "position") -> HeadedRecords:
-    """Records as arrays of raw ``fields``, with their text and their 0-based ``position`` over all files.
+    """Records as arrays of the texts of their ``fields``, null for missing tokens, with their text and their 0-based ``position`` over all files.
 
     All files share one header, which must have the required columns.
     """
@@ -65,10 +65,12 @@ def headed_records(spark: SparkSession, path: str, sep: str = ",", position: str
     # one row per file: records of the files before, headers left out
     sizes = records.groupBy("file").agg(F.max("place").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = records.where("place > 0").join(sizes.select("file", before.alias("before")), "file")
+    rows = records.where("place > 0").join(F.broadcast(sizes.select("file", before.alias("before"))), "file")
     text = F.regexp_replace("record", "\r$", "") if end else F.col("record")
     rows = rows.select(text.alias("record"), (F.col("before") + F.col("place") - 1).alias(position), *folders)
-    return HeadedRecords(rows.withColumn("fields", raw_fields(F.col("record"), sep)), names, folders)
+    # unquoted here, once: a column's text is used by each of its checks
+    fields = F.transform(raw_fields(F.col("record"), sep), lambda field: null_if_missing(unquote(field)))
+    return HeadedRecords(rows.withColumn("fields", fields), names, folders)
 
 
 def typed(text: Column, kind: T.DataType) -> Column:
@@ -131,7 +133,7 @@ def read_sound_records(spark: SparkSession, path: str, schema: T.StructType, sep
     rows = rows.select(
         position, "reason",
         F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
-        null_if_missing(unquote(F.get("fields", F.lit(0)))).alias("first_field"),
+        F.get("fields", F.lit(0)).alias("first_field"),
         *(F.when(F.col("reason").isNull(), typed(extract.text(c), schema[c].dataType)).alias(c) for c in names),
     )
     rows = _parsed_once(rows)

@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from loadsmith.plans.extracts import NUMBERED_SCHEMA
+from loadsmith.sources import headed_csv
 from loadsmith.sources.csv_lines import split_csv_fields
 from loadsmith.sources.csv_records import read_csv_records
 from loadsmith.sources.headed_csv import read_headed_csv, read_sound_records
@@ -88,6 +89,13 @@ def test_bad_records_fail_the_job_or_are_set_aside(spark, record):
     assert [(r.position, r.reason, r.record) for r in bad.collect()] == [(1, reason, record)]
 
 
+def test_checks_and_types_share_the_unquoted_fields(spark, monkeypatch):
+    plans, store = [], headed_csv._parsed_once
+    monkeypatch.setattr(headed_csv, "_parsed_once", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or store(rows))
+    read_sound_records(spark, write_files('DateUTC,CountryCode,area_code,Value\n2019-01-01 00:00:00,DE,"x",5\n'), NUMBERED_SCHEMA)
+    assert 1 <= plans[0].count("StartsWith(") <= 2
+
+
 def test_quoted_fields_of_text_lines_keep_every_character(spark):
     lines = spark.createDataFrame([('"a\u2028b, ""c""\x85\r",x\u2028',)], "line string")
     assert tuple(split_csv_fields(lines, ("one", "two")).first()) == ('a\u2028b, "c"\x85\r', "x\u2028")
